@@ -90,3 +90,55 @@ RELEASE_DATE_SQL = (
     "CASE WHEN regexp_full_match(issue, '(January|February|March|April|May|June|July|August|September|October"
     "|November|December) [0-9]{1,2}, [0-9]{4}') THEN CAST(try_strptime(issue, '%B %d, %Y') AS DATE) END"
 )
+
+# Rating payloads and valid typed events from the application log.
+EVENTS_CTE = f"""
+payloads AS (
+    SELECT pos, logged_at, trim(split_part(line, 'MOVIE_RATING_PREFIX:', 2), ' ') AS payload
+    FROM app_log WHERE contains(line, 'MOVIE_RATING_PREFIX:')
+),
+payload_fields AS (
+    SELECT pos, list_transform(string_split(payload, '|'), lambda x: trim(x, ' ')) AS f FROM payloads
+),
+events AS (
+    SELECT pos, TRY_CAST(f[1] AS BIGINT) AS uid, TRY_CAST(f[2] AS BIGINT) AS mid, TRY_CAST(f[3] AS DOUBLE) AS score,
+           TRY_CAST(f[4] AS BIGINT) AS "timestamp"
+    FROM payload_fields
+    WHERE len(f) = 4
+      AND regexp_full_match(f[1], '{INT_RE}') AND TRY_CAST(f[1] AS BIGINT) IS NOT NULL
+      AND regexp_full_match(f[2], '{INT_RE}') AND TRY_CAST(f[2] AS BIGINT) IS NOT NULL
+      AND regexp_full_match(f[3], '{NUM_RE}')
+      AND regexp_full_match(f[4], '{INT_RE}') AND TRY_CAST(f[4] AS BIGINT) IS NOT NULL
+),
+recent AS (
+    SELECT * FROM (
+        SELECT uid, pos, mid, score, "timestamp",
+               CAST(row_number() OVER (PARTITION BY uid ORDER BY "timestamp" DESC, pos DESC) AS INTEGER) AS recency
+        FROM events
+    ) WHERE recency <= 40
+),
+triggers AS (SELECT uid, mid FROM recent WHERE recency = 1),
+recs_once AS (SELECT mid FROM movie_recs GROUP BY mid HAVING count(*) = 1),
+edges AS (
+    SELECT mid, e.rid, max(e.r) AS sim
+    FROM (SELECT mid, unnest(recs) AS e FROM movie_recs WHERE mid IN (SELECT mid FROM recs_once))
+    GROUP BY mid, e.rid
+),
+seen AS (SELECT uid, mid FROM ratings UNION SELECT uid, mid FROM events),
+candidates AS (
+    SELECT * FROM (
+        SELECT t.uid, CAST(row_number() OVER (PARTITION BY t.uid ORDER BY x.sim DESC, x.rid) AS INTEGER) AS rank,
+               x.rid, x.sim
+        FROM triggers t JOIN edges x ON x.mid = t.mid
+        WHERE NOT EXISTS (SELECT 1 FROM seen s WHERE s.uid = t.uid AND s.mid = x.rid)
+    ) WHERE rank <= 20
+),
+scored AS (
+    SELECT c.uid, c.rid AS mid,
+           avg(x.sim * r.score) + log2(greatest(1, count(*) FILTER (WHERE r.score > 3)))
+               - log2(greatest(1, count(*) FILTER (WHERE r.score <= 3))) AS score
+    FROM candidates c JOIN recent r ON r.uid = c.uid AND r.recency <= 20
+    JOIN edges x ON x.mid = c.rid AND x.rid = r.mid
+    WHERE x.sim > 0.6
+    GROUP BY c.uid, c.rid
+)"""
