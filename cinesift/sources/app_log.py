@@ -32,13 +32,23 @@ def read_app_log(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(APP_LOG_SCHEMA).parquet(path)
 
 
-def read_app_log_stream(spark: SparkSession, path: str, fmt: str = "parquet", options: dict | None = None) -> DataFrame:
+def read_app_log_stream(
+    spark: SparkSession,
+    path: str,
+    fmt: str = "parquet",
+    options: dict | None = None,
+    file_glob: str | None = None,
+) -> DataFrame:
     """Follow the shipped log as a stream of ``(pos, logged_at, line)`` rows.
 
-    ``fmt`` is any streaming source format; with ``kafka`` the record value is
-    taken as the line and the offset as ``pos``.
+    ``path`` is the folder new log files land in; ``file_glob`` restricts
+    which file names in it belong to the log. ``fmt`` is any streaming source
+    format; with ``kafka`` the record value is taken as the line and the
+    offset as ``pos``.
     """
     reader = spark.readStream.options(**(options or {}))
+    if file_glob:
+        reader = reader.option("pathGlobFilter", file_glob)
     if fmt == "kafka":
         raw = reader.format("kafka").load()
         return raw.select(
@@ -58,7 +68,7 @@ def extract_rating_payloads(log: DataFrame, marker: str = RATING_MARKER) -> Data
     )
 
 
-def _parse_payload_columns(payloads: DataFrame) -> DataFrame:
+def parse_payload_columns(payloads: DataFrame) -> DataFrame:
     fields = F.transform(split_fields("payload", "|"), lambda f: trim_spaces(f))
     parsed = payloads.select(
         "pos",
@@ -86,7 +96,7 @@ def _parse_payload_columns(payloads: DataFrame) -> DataFrame:
 def parse_rating_events(payloads: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Typed events ``(pos, uid, mid, score, timestamp)`` and the dropped
     payloads ``(pos, payload, reason)``."""
-    parsed = _parse_payload_columns(payloads)
+    parsed = parse_payload_columns(payloads)
     events = parsed.filter(F.col("reason").isNull()).select(*EVENT_COLUMNS)
     dropped = parsed.filter(F.col("reason").isNotNull()).select("pos", "payload", "reason")
     return events, dropped
