@@ -24,6 +24,12 @@ def parse_rating_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return events
 
 
+def dropped_rating_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rating payloads that fail to parse: (pos, payload, reason)."""
+    _, dropped = parse_events(extract_payloads(SourceTables(spark, data_dir).app_log))
+    return dropped
+
+
 def recent_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     return realtime.recent_ratings(rating_events_from_log(SourceTables(spark, data_dir).app_log))
 

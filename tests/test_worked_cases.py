@@ -233,3 +233,18 @@ def test_tags_aggregate_exact_text(spark):
     )
     got = {r["mid"]: r["tags"] for r in catalog.aggregate_tags(tags).collect()}
     assert got == {5: "|B|b", 6: " x "}
+
+
+def test_quarantine_and_loaded_rows_cover_every_line(spark, small_dir):
+    from cinesift.plans import loading, realtime as realtime_jobs
+    from cinesift.sources.tables import SourceTables
+
+    src = SourceTables(spark, small_dir)
+    bad = loading.load_quarantine(spark, small_dir)
+    counts = {r["file"]: r["count"] for r in bad.groupBy("file").count().collect()}
+    assert parse_rating_lines(src.rating_lines)[0].count() + counts.get("ratings", 0) == src.rating_lines.count()
+    assert parse_tag_lines(src.tag_lines)[0].count() + counts.get("tags", 0) == src.tag_lines.count()
+    assert bad.filter(F.col("reason").isNull()).count() == 0
+    payloads = extract_rating_payloads(src.app_log).count()
+    events, _ = parse_rating_events(extract_rating_payloads(src.app_log))
+    assert events.count() + realtime_jobs.dropped_rating_payloads(spark, small_dir).count() == payloads
