@@ -22,10 +22,10 @@ def apply_rating_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     reqs = src.requests("rate_movie")
     applied = ops.applied_rating_requests(reqs, src.user_accounts)
     merged = ops.upsert_ratings(src.ratings, ops.rating_changes(reqs, src.user_accounts))
-    result = store.write(merged, "ratings", cluster_by=["uid"])
+    result = store.write(merged, "ratings", cluster_by=["uid", "mid"])
     store.write(ops.rating_log_lines(applied), "rating_log_appended")
     events = applied.select(F.col("req_id").alias("pos"), "uid", "mid", "score", "timestamp")
-    store.write(recent_ratings(events), "recent_rating_lists", cluster_by=["uid"])
+    store.write(recent_ratings(events), "recent_rating_lists", cluster_by=["uid", "pos"])
     return result
 
 
@@ -36,10 +36,10 @@ def apply_tag_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     store = TableStore.from_session(spark)
     new = ops.new_tag_rows(src.requests("newtag"), src.user_accounts)
     tags = src.tags.unionByName(new.select("uid", "mid", "tag", "timestamp"))
-    result = store.write(tags, "tags", cluster_by=["mid"])
+    result = store.write(tags, "tags", cluster_by=["mid", "uid"])
     docs = movies_with_tags(src.catalogue, src.tags)
     touched = store.write(ops.extend_documents(docs, new), "search_documents_touched", cluster_by=["mid"])
-    store.write(build_search_index(touched), "search_postings_touched", cluster_by=["field", "term"])
+    store.write(build_search_index(touched), "search_postings_touched", cluster_by=["field", "term", "mid"])
     return result
 
 
@@ -48,7 +48,7 @@ def register_users(spark: SparkSession, data_dir: str) -> DataFrame:
     src = SourceTables(spark, data_dir)
     store = TableStore.from_session(spark)
     users, clashes = ops.register_users(src.requests("register"), src.user_accounts)
-    result = store.write(users, "user_accounts", cluster_by=["uid"])
+    result = store.write(users, "user_accounts", cluster_by=["uid", "username"])
     store.write(clashes, "new_uid_collisions")
     return result
 
@@ -56,7 +56,7 @@ def register_users(spark: SparkSession, data_dir: str) -> DataFrame:
 def add_preferences(spark: SparkSession, data_dir: str) -> DataFrame:
     src = SourceTables(spark, data_dir)
     users = ops.add_preferences(src.requests("pref"), src.user_accounts)
-    return TableStore.from_session(spark).write(users, "user_accounts", cluster_by=["uid"])
+    return TableStore.from_session(spark).write(users, "user_accounts", cluster_by=["uid", "username"])
 
 
 def apply_remove_requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,10 +67,10 @@ def apply_remove_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     counts, keys = ops.removal_counts(src.api_requests, src.user_accounts, src.ratings, src.tags, src.catalogue)
     counts = store.write(counts, "removal_counts")
     reduced = ops.apply_removals(tables, keys)
-    store.write(reduced["ratings"], "ratings", cluster_by=["uid"])
-    store.write(reduced["tags"], "tags", cluster_by=["mid"])
+    store.write(reduced["ratings"], "ratings", cluster_by=["uid", "mid"])
+    store.write(reduced["tags"], "tags", cluster_by=["mid", "uid"])
     store.write(reduced["movies"], "movies", cluster_by=["mid"])
-    store.write(reduced["user_accounts"], "user_accounts", cluster_by=["uid"])
+    store.write(reduced["user_accounts"], "user_accounts", cluster_by=["uid", "username"])
     return counts
 
 

@@ -38,7 +38,7 @@ def pack_user_recs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def store_similar_movies(store: TableStore, pairs: DataFrame, name: str) -> DataFrame:
     """Store pairs as one nested list per movie, best first; return the stored pairs."""
-    stored = store.write(pairs, f"{name}_pairs", cluster_by=["mid"])
+    stored = store.write(pairs, f"{name}_pairs", cluster_by=["mid", "rid"])
     store.write(pack_by_score(stored, "mid", "rid", "sim"), name, cluster_by=["mid"])
     return stored
 
@@ -61,7 +61,7 @@ def split_ratings(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFra
 
 def rmse(spark: SparkSession, data_dir: str) -> DataFrame:
     src = SourceTables(spark, data_dir)
-    return factors.rmse(src.ratings, factors.predict_pairs(src.ratings, src.als_factors))
+    return factors.rating_errors(src.ratings, src.als_factors)
 
 
 def als_tuning(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
@@ -77,7 +77,7 @@ def offline_recommendations(spark: SparkSession, ratings: DataFrame, movies: Dat
     """
     model = factors.train_als(ratings, seed=seed)
     fitted = store.write(factors.model_factors(model), "fitted_factors", cluster_by=["side", "id"])
-    recs = store.write(factors.user_recs(ratings, fitted, movies), "user_recs_ranked", cluster_by=["uid"])
+    recs = store.write(factors.user_recs(ratings, fitted, movies), "user_recs_ranked", cluster_by=["uid", "rank"])
     store.write(pack_recs(recs, "uid", "mid", "score"), "user_recs", cluster_by=["uid"])
     sims = store_similar_movies(store, factors.item_similarity(fitted, 0.6), "movie_recs")
     ranked_sims = top_k_per_group(sims, ["mid"], [F.col("sim").desc(), F.col("rid").asc()], k=2**31 - 1)

@@ -80,7 +80,10 @@ class TableStore:
         """Write ``df`` as the newest version of ``name`` and return it read back.
 
         ``cluster_by`` range-partitions and sorts the files by those columns, so
-        Parquet min/max statistics let later key lookups skip files.
+        Parquet min/max statistics let later key lookups skip files. Give a
+        second column after a key that may be hot (one movie holding a large
+        share of all rows): range boundaries can then split that key's rows
+        over several files instead of one task writing them all.
         """
         version = _new_version()
         path = f"{self.root}/{name}/version={version}"

@@ -56,6 +56,11 @@ OUTPUT_SCHEMA = T.StructType(
 )
 # Output rows of kind "new" carry recency 0; "recent" rows number the kept list from 1.
 EVENT_FIELDS = ["pos", "mid", "score", "timestamp"]
+# Up to this many touched users per micro-batch, their ids are pushed into the
+# scans of the rating store and the seen-event table as an IN filter, so
+# Parquet statistics of the uid-clustered files skip everything else; beyond
+# it the tables are narrowed with a semi join instead.
+MAX_PUSHED_USERS = 10_000
 
 
 def keep_newest_events(keep: int):
@@ -156,8 +161,14 @@ class StreamRecsWriter:
             seen_events = (
                 self.spark.read.parquet(self.seen_path).filter(F.col("batch") <= batch_id).select("uid", "mid")
             )
+            ratings = self.ratings
+            touched = recent.select("uid").distinct()
+            if touched.count() <= MAX_PUSHED_USERS:
+                ids = [row["uid"] for row in touched.collect()]
+                ratings = ratings.filter(F.col("uid").isin(ids))
+                seen_events = seen_events.filter(F.col("uid").isin(ids))
             triggers = recent.filter(F.col("recency") == 1).select("uid", "mid")
-            cands = realtime.stream_candidates(triggers, [self.ratings, seen_events], self.movie_recs, self.k)
+            cands = realtime.stream_candidates(triggers, [ratings, seen_events], self.movie_recs, self.k)
             used = recent.filter(F.col("recency") <= self.use)
             scored = realtime.score_candidates(cands, used, self.edges, self.threshold)
             fresh = realtime.fresh_lists(recent.select("uid"), scored)
