@@ -1,8 +1,9 @@
 """A versioned Parquet table store.
 
 Every write lands in a new folder ``<root>/<name>/version=<stamp>`` and is
-recorded in an append-only manifest at ``<root>/_manifest``; readers take the
-newest version of a name. Nothing is ever overwritten or deleted, so a job
+recorded in an append-only manifest at ``<root>/_manifest`` (one entry folder
+per write, so concurrent writers never share an output folder); readers take
+the newest version of a name. Nothing is ever overwritten or deleted, so a job
 that is retried after a lost executor or a crash never reads half-replaced
 data and never clobbers its own input.
 
@@ -92,12 +93,24 @@ class TableStore:
             out = out.repartitionByRange(*cluster_by).sortWithinPartitions(*cluster_by)
         out.write.mode("errorifexists").parquet(path)
         row = self.spark.createDataFrame([(name, version, path)], MANIFEST_SCHEMA)
-        row.coalesce(1).write.mode("append").parquet(self.manifest_path)
+        row.coalesce(1).write.mode("errorifexists").parquet(f"{self.manifest_path}/entry={version}")
         return self.spark.read.parquet(path)
 
+    def write_all(self, tables: dict[str, tuple[DataFrame, list[str] | None]], threads: int = 4) -> dict[str, DataFrame]:
+        """Write several independent tables as concurrent Spark jobs.
+
+        Small tables leave most cores idle when written one after another;
+        submitting them together lets the scheduler interleave their tasks.
+        """
+        from concurrent.futures import ThreadPoolExecutor
+
+        with ThreadPoolExecutor(max_workers=max(1, min(threads, len(tables)))) as pool:
+            futures = {name: pool.submit(self.write, df, name, keys) for name, (df, keys) in tables.items()}
+            return {name: f.result() for name, f in futures.items()}
+
     def latest_path(self, name: str) -> str | None:
         try:
-            manifest = self.spark.read.schema(MANIFEST_SCHEMA).parquet(self.manifest_path)
+            manifest = self.spark.read.parquet(self.manifest_path)
         except Exception:
             return None
         row = manifest.filter(F.col("name") == name).agg(F.max_by("path", "version").alias("path")).first()
