@@ -63,6 +63,8 @@ class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        # Versions written through this object: read back without the manifest.
+        self.written: dict[str, str] = {}
 
     @classmethod
     def from_session(cls, spark: SparkSession) -> "TableStore":
@@ -94,6 +96,7 @@ class TableStore:
         out.write.mode("errorifexists").parquet(path)
         row = self.spark.createDataFrame([(name, version, path)], MANIFEST_SCHEMA)
         row.coalesce(1).write.mode("errorifexists").parquet(f"{self.manifest_path}/entry={version}")
+        self.written[name] = path
         return self.spark.read.parquet(path)
 
     def write_all(self, tables: dict[str, tuple[DataFrame, list[str] | None]], threads: int = 4) -> dict[str, DataFrame]:
@@ -109,6 +112,8 @@ class TableStore:
             return {name: f.result() for name, f in futures.items()}
 
     def latest_path(self, name: str) -> str | None:
+        if name in self.written:
+            return self.written[name]
         try:
             manifest = self.spark.read.parquet(self.manifest_path)
         except Exception:
