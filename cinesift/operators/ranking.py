@@ -103,6 +103,17 @@ def rank_stored_list(df: DataFrame, key: str, recs: str = "recs", k: int | None
     return top_k_per_group(flat, [key], order, k)
 
 
+def largest_request_limit(requests: DataFrame, default_n: int, column: str = "num") -> int:
+    """The largest list length any request asks for (``default_n`` when unset).
+
+    One scalar aggregate; it becomes the literal bound of the per-request
+    top-k window, so each group is still trimmed before the shuffle while
+    no request is cut below its own length.
+    """
+    row = requests.agg(F.max(F.coalesce(F.col(column), F.lit(default_n))).alias("n")).first()
+    return max(default_n, int(row["n"])) if row is not None and row["n"] is not None else default_n
+
+
 def unique_keys(df: DataFrame, key: str | list[str]) -> DataFrame:
     """Rows whose key occurs exactly once; keys with several rows are dropped."""
     keys = [key] if isinstance(key, str) else list(key)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cinesift.functions.columns import epoch_seconds, stored_time_seconds
-from cinesift.operators.ranking import top_k_per_group, unique_keys, unpack_recs
+from cinesift.operators.ranking import largest_request_limit, top_k_per_group, unique_keys, unpack_recs
 from cinesift.operators.stats import rating_histogram
 
 
@@ -117,7 +117,7 @@ def stat_requests(requests: DataFrame, accounts: DataFrame, ratings: DataFrame)
     return out.select("req_id", "uid", F.coalesce(F.col("counts"), zeros).alias("counts"))
 
 
-def similar_movies(requests: DataFrame, movie_recs: DataFrame, default_n: int = 6, max_n: int = 100) -> DataFrame:
+def similar_movies(requests: DataFrame, movie_recs: DataFrame, default_n: int = 6, max_n: int | None = None) -> DataFrame:
     """Top ``n`` entries of each 'same' request's stored similar-movie list.
 
     Columns: req_id, rank, rid, r.
@@ -129,7 +129,7 @@ def similar_movies(requests: DataFrame, movie_recs: DataFrame, default_n: int =
         entries,
         ["req_id"],
         [F.col("r").desc(), F.col("rid").asc()],
-        k=max(max_n, default_n),
+        k=max_n or largest_request_limit(requests, default_n),
         per_row_limit="n",
     )
     return ranked.select("req_id", F.col("rank").cast("int"), "rid", "r")
