@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from cinesift.functions.columns import epoch_millis, epoch_seconds, java_string_hash
 from cinesift.operators.catalog import movies_with_tags
+from cinesift.operators.ranking import broadcast_if_small
 from cinesift.operators.requests import normalize_ratings, resolved_requests, uid_collisions
 from cinesift.sources.app_log import RATING_MARKER
 
@@ -41,7 +42,9 @@ def applied_rating_requests(requests: DataFrame, accounts: DataFrame) -> DataFra
 def upsert_ratings(ratings: DataFrame, changes: DataFrame) -> DataFrame:
     """Update the score of every stored row of a changed pair (its time stays);
     insert one row for each new pair. Columns: uid, mid, score, timestamp."""
-    change = changes.select("uid", "mid", F.col("score").alias("new_score"), F.col("timestamp").alias("new_ts"))
+    change = broadcast_if_small(
+        changes.select("uid", "mid", F.col("score").alias("new_score"), F.col("timestamp").alias("new_ts"))
+    )
     merged = ratings.join(change.select("uid", "mid", "new_score"), ["uid", "mid"], "left").select(
         "uid", "mid", F.coalesce("new_score", "score").alias("score"), "timestamp"
     )
@@ -175,10 +178,10 @@ def apply_removals(
 ) -> dict[str, DataFrame]:
     """Each table without its removed keys (anti joins; nothing cascades)."""
     return {
-        "ratings": tables["ratings"].join(keys["ratings"], ["uid", "mid"], "left_anti"),
-        "tags": tables["tags"].join(keys["tags"], ["uid", "mid", "tag"], "left_anti"),
-        "movies": tables["movies"].join(keys["movies"], "mid", "left_anti"),
-        "user_accounts": tables["user_accounts"].join(keys["user_accounts"], "username", "left_anti"),
+        "ratings": tables["ratings"].join(broadcast_if_small(keys["ratings"]), ["uid", "mid"], "left_anti"),
+        "tags": tables["tags"].join(broadcast_if_small(keys["tags"]), ["uid", "mid", "tag"], "left_anti"),
+        "movies": tables["movies"].join(broadcast_if_small(keys["movies"]), "mid", "left_anti"),
+        "user_accounts": tables["user_accounts"].join(broadcast_if_small(keys["user_accounts"]), "username", "left_anti"),
     }
 
 

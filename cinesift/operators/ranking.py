@@ -114,6 +114,20 @@ def largest_request_limit(requests: DataFrame, default_n: int, column: str = "nu
     return max(default_n, int(row["n"])) if row is not None and row["n"] is not None else default_n
 
 
+# Largest derived key set (rows) broadcast against a large stored table.
+MAX_BROADCAST_KEYS = 2_000_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_KEYS) -> DataFrame:
+    """Mark ``df`` for broadcast when a row count shows it is within ``max_rows``.
+
+    Used for key sets derived from requests or change sets that meet the whole
+    rating or tag store: broadcast, the store is only scanned; beyond the bound
+    the join falls back to a shuffle (with adaptive skew handling).
+    """
+    return F.broadcast(df) if df.count() <= max_rows else df
+
+
 def unique_keys(df: DataFrame, key: str | list[str]) -> DataFrame:
     """Rows whose key occurs exactly once; keys with several rows are dropped."""
     keys = [key] if isinstance(key, str) else list(key)

@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cinesift.operators.ranking import pack_by_score, top_k_per_group, unique_keys, unpack_recs
+from cinesift.operators.ranking import broadcast_if_small, pack_by_score, top_k_per_group, unique_keys, unpack_recs
 
 LIKE_ABOVE = 3.0
 
@@ -64,7 +64,7 @@ def stream_candidates(
     """
     lists = unpack_recs(unique_keys(movie_recs, "mid").join(triggers.select("mid").distinct(), "mid", "left_semi"), "mid")
     cands = triggers.join(lists, "mid").select("uid", "rid", F.col("r").alias("sim"))
-    pairs = cands.select("uid", F.col("rid").alias("mid")).distinct()
+    pairs = broadcast_if_small(cands.select("uid", F.col("rid").alias("mid")).distinct())
     seen = None
     for source in seen_sources:
         part = source.select("uid", "mid").join(pairs, ["uid", "mid"], "left_semi")

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cinesift.functions.columns import epoch_seconds, stored_time_seconds
-from cinesift.operators.ranking import largest_request_limit, top_k_per_group, unique_keys, unpack_recs
+from cinesift.operators.ranking import broadcast_if_small, largest_request_limit, top_k_per_group, unique_keys, unpack_recs
 from cinesift.operators.stats import rating_histogram
 
 
@@ -57,7 +57,7 @@ def find_ratings(requests: DataFrame, accounts: DataFrame, ratings: DataFrame) -
     Columns: req_id, uid, mid, exists, score, timestamp.
     """
     reqs = resolved_requests(requests.filter(F.col("mid").isNotNull()), accounts).select("req_id", "uid", "mid")
-    pairs = reqs.select("uid", "mid").distinct()
+    pairs = broadcast_if_small(reqs.select("uid", "mid").distinct())
     stored = latest_user_ratings(ratings.join(pairs, ["uid", "mid"], "left_semi"))
     out = reqs.join(stored, ["uid", "mid"], "left")
     return out.select("req_id", "uid", "mid", F.col("score").isNotNull().alias("exists"), "score", "timestamp")
@@ -143,7 +143,7 @@ def exclude_seen(stream_recs: DataFrame, ratings: DataFrame) -> DataFrame:
     ratings table is only scanned, never shuffled against the candidates.
     """
     entries = unpack_recs(stream_recs, "uid")
-    pairs = entries.select("uid", F.col("rid").alias("mid")).distinct()
+    pairs = broadcast_if_small(entries.select("uid", F.col("rid").alias("mid")).distinct())
     seen = ratings.select("uid", "mid").join(pairs, ["uid", "mid"], "left_semi").distinct()
     out = entries.join(seen.withColumnRenamed("mid", "rid"), ["uid", "rid"], "left_anti")
     return out.select("uid", "rid", "r")
