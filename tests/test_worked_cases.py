@@ -183,19 +183,14 @@ def test_idf_example(spark):
 
 
 def test_blend_example(spark):
-    reqs = spark.createDataFrame([(1, 10, 3)], "req_id bigint, uid bigint, n int")
-    cf = spark.createDataFrame([(1, 3, 7, 0.9 * 0.3, "cf")], "req_id bigint, n int, mid bigint, score double, source string")
-    content = spark.createDataFrame(
-        [(1, 3, 7, 2.0 * 0.3, "content"), (1, 3, 8, 1.0 * 0.3, "content")], "req_id bigint, n int, mid bigint, score double, source string"
-    )
-    stream = spark.createDataFrame([(1, 3, 9, 4.0 * 0.4, "stream")], "req_id bigint, n int, mid bigint, score double, source string")
-    from cinesift.operators.ranking import top_k_per_group
-
-    blended = cf.unionByName(content).unionByName(stream)
-    ranked = top_k_per_group(blended, ["req_id"], [F.col("score").desc(), F.col("mid").asc(), F.col("source").asc()], 3, per_row_limit="n")
-    got = [(r["mid"], round(r["score"], 6)) for r in ranked.orderBy("rank").collect()]
-    assert got == [(9, 1.6), (7, 0.6), (8, 0.3)]
-    assert reqs.count() == 1
+    schema = "req_id bigint, n int, mid bigint, score double, source string"
+    cf = spark.createDataFrame([(1, 3, 7, 0.9 * 0.3, "cf")], schema)
+    content = spark.createDataFrame([(1, 3, 7, 2.0 * 0.3, "content"), (1, 3, 8, 1.0 * 0.3, "content")], schema)
+    stream = spark.createDataFrame([(1, 3, 9, 4.0 * 0.4, "stream")], schema)
+    plain = blend.blend_sources([cf, content, stream], 3).orderBy("rank").collect()
+    assert [(r["mid"], round(r["score"], 6)) for r in plain] == [(9, 1.6), (7, 0.6), (8, 0.3)]
+    summed = blend.blend_sources([cf, content, stream], 3, combine="sum").orderBy("rank").collect()
+    assert [(r["mid"], round(r["score"], 6), r["source"]) for r in summed] == [(9, 1.6, "stream"), (7, 0.87, "cf+content"), (8, 0.3, "content")]
 
 
 def test_cold_start_first_word(spark):
