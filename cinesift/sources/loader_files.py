@@ -47,6 +47,17 @@ def _quarantine(df: DataFrame) -> DataFrame:
     return df.filter(F.col("reason").isNotNull()).select("line", "reason")
 
 
+def require_clean(quarantine: DataFrame, what: str) -> None:
+    """Fail-fast mode: raise when any line was set aside, naming the first one.
+
+    The parsers always return the quarantine; callers that must not load a
+    partially valid file call this before writing.
+    """
+    first = quarantine.first()
+    if first is not None:
+        raise ValueError(f"malformed {what} line {first['line']!r}: {first['reason']}")
+
+
 def parse_movie_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Parse ``mid^name^descri^timelong^issue^shoot^language^genres^actors^directors``.
 

@@ -27,6 +27,7 @@ MANIFEST_SCHEMA = T.StructType(
         T.StructField("name", T.StringType(), False),
         T.StructField("version", T.StringType(), False),
         T.StructField("path", T.StringType(), False),
+        T.StructField("format", T.StringType(), False),
     ]
 )
 
@@ -64,7 +65,7 @@ class TableStore:
         self.spark = spark
         self.root = root.rstrip("/")
         # Versions written through this object: read back without the manifest.
-        self.written: dict[str, str] = {}
+        self.written: dict[str, tuple[str, str]] = {}
 
     @classmethod
     def from_session(cls, spark: SparkSession) -> "TableStore":
@@ -79,6 +80,7 @@ class TableStore:
         df: DataFrame,
         name: str,
         cluster_by: list[str] | None = None,
+        fmt: str = "parquet",
     ) -> DataFrame:
         """Write ``df`` as the newest version of ``name`` and return it read back.
 
@@ -86,18 +88,19 @@ class TableStore:
         Parquet min/max statistics let later key lookups skip files. Give a
         second column after a key that may be hot (one movie holding a large
         share of all rows): range boundaries can then split that key's rows
-        over several files instead of one task writing them all.
+        over several files instead of one task writing them all. ``fmt`` is
+        any file format Spark writes (Parquet by default; JSON for documents).
         """
         version = _new_version()
         path = f"{self.root}/{name}/version={version}"
         out = df
         if cluster_by:
             out = out.repartitionByRange(*cluster_by).sortWithinPartitions(*cluster_by)
-        out.write.mode("errorifexists").parquet(path)
-        row = self.spark.createDataFrame([(name, version, path)], MANIFEST_SCHEMA)
+        out.write.mode("errorifexists").format(fmt).save(path)
+        row = self.spark.createDataFrame([(name, version, path, fmt)], MANIFEST_SCHEMA)
         row.coalesce(1).write.mode("errorifexists").parquet(f"{self.manifest_path}/entry={version}")
-        self.written[name] = path
-        return self.spark.read.parquet(path)
+        self.written[name] = (path, fmt)
+        return self.spark.read.schema(df.schema).format(fmt).load(path)
 
     def write_all(self, tables: dict[str, tuple[DataFrame, list[str] | None]], threads: int = 4) -> dict[str, DataFrame]:
         """Write several independent tables as concurrent Spark jobs.
@@ -111,21 +114,32 @@ class TableStore:
             futures = {name: pool.submit(self.write, df, name, keys) for name, (df, keys) in tables.items()}
             return {name: f.result() for name, f in futures.items()}
 
-    def latest_path(self, name: str) -> str | None:
+    def latest(self, name: str) -> tuple[str, str] | None:
+        """(path, format) of the newest version of ``name``, if any."""
         if name in self.written:
             return self.written[name]
         try:
-            manifest = self.spark.read.parquet(self.manifest_path)
+            manifest = self.spark.read.option("mergeSchema", "true").parquet(self.manifest_path)
         except Exception:
             return None
-        row = manifest.filter(F.col("name") == name).agg(F.max_by("path", "version").alias("path")).first()
-        return row["path"] if row is not None else None
+        fmt = F.coalesce(F.col("format"), F.lit("parquet")) if "format" in manifest.columns else F.lit("parquet")
+        row = (
+            manifest.filter(F.col("name") == name)
+            .agg(F.max_by(F.struct(F.col("path").alias("path"), fmt.alias("format")), "version").alias("v"))
+            .first()
+        )
+        return (row["v"]["path"], row["v"]["format"]) if row is not None and row["v"] is not None else None
+
+    def latest_path(self, name: str) -> str | None:
+        found = self.latest(name)
+        return found[0] if found else None
 
     def read(self, name: str) -> DataFrame:
-        path = self.latest_path(name)
-        if path is None:
+        found = self.latest(name)
+        if found is None:
             raise KeyError(f"table {name!r} has not been written under {self.root}")
-        return self.spark.read.parquet(path)
+        path, fmt = found
+        return self.spark.read.format(fmt).load(path)
 
     def exists(self, name: str) -> bool:
         return self.latest_path(name) is not None

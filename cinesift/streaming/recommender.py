@@ -1,6 +1,6 @@
 """Streaming refresh of users' real-time recommendation lists.
 
-Pipeline per micro-batch:
+Steps per micro-batch:
 
 1. The log stream is cut to rating payloads and parsed; malformed payloads
    are counted with ``observe`` (reported in the query progress) and dropped.

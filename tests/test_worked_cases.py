@@ -243,3 +243,25 @@ def test_quarantine_and_loaded_rows_cover_every_line(spark, small_dir):
     payloads = extract_rating_payloads(src.app_log).count()
     events, _ = parse_rating_events(extract_rating_payloads(src.app_log))
     assert events.count() + realtime_jobs.dropped_rating_payloads(spark, small_dir).count() == payloads
+
+
+def test_fail_fast_mode_names_the_bad_line(spark):
+    from cinesift.sources.loader_files import require_clean
+
+    _, quarantine = parse_rating_lines(lines(spark, "3,7,2.5,1", "3,7,NaN,1"))
+    with pytest.raises(ValueError, match="NaN"):
+        require_clean(quarantine, "rating")
+    _, clean = parse_rating_lines(lines(spark, "3,7,2.5,1"))
+    require_clean(clean, "rating")
+
+
+def test_store_versions_and_formats(spark, tmp_path):
+    from cinesift.sources.store import TableStore
+
+    store = TableStore(spark, str(tmp_path / "store"))
+    first = store.write(spark.createDataFrame([(1, "a")], "k bigint, v string"), "t", cluster_by=["k"])
+    second = store.write(spark.createDataFrame([(2, "b")], "k bigint, v string"), "t", fmt="json")
+    assert [r["k"] for r in first.collect()] == [1] and [r["k"] for r in second.collect()] == [2]
+    assert store.read("t").collect()[0]["v"] == "b"
+    # A fresh store object finds the newest version through the manifest.
+    assert TableStore(spark, str(tmp_path / "store")).latest_path("t") == store.latest_path("t")
