@@ -32,6 +32,7 @@ def run_stream_recs(
     work_root: str,
     max_files_per_trigger: int | None = None,
     file_glob: str | None = None,
+    compact_every: int | None = None,
 ) -> tuple[DataFrame, tuple[int, int]]:
     """Drain the log files in the ``log_path`` folder through the streaming refresh.
 
@@ -49,6 +50,7 @@ def run_stream_recs(
         available_now=True,
         max_files_per_trigger=max_files_per_trigger,
         file_glob=file_glob,
+        **({} if compact_every is None else {"compact_every": compact_every}),
     )
     query.awaitTermination()
     counts = dropped_payload_counts(query)

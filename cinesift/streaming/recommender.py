@@ -25,6 +25,7 @@ import uuid
 
 import numpy as np
 import pandas as pd
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -56,6 +57,8 @@ OUTPUT_SCHEMA = T.StructType(
 )
 # Output rows of kind "new" carry recency 0; "recent" rows number the kept list from 1.
 EVENT_FIELDS = ["pos", "mid", "score", "timestamp"]
+# Every this many batches the seen-event folders are compacted into one snapshot.
+COMPACT_EVERY = 50
 # Up to this many touched users per micro-batch, their ids are pushed into the
 # scans of the rating store and the seen-event table as an IN filter, so
 # Parquet statistics of the uid-clustered files skip everything else; beyond
@@ -131,8 +134,10 @@ class StreamRecsWriter:
         use: int = 20,
         k: int = 20,
         threshold: float = 0.6,
+        compact_every: int = COMPACT_EVERY,
     ):
         self.spark = spark
+        self.compact_every = compact_every
         self.out_root = out_root.rstrip("/")
         self.ratings = ratings
         self.movie_recs = movie_recs
@@ -147,6 +152,35 @@ class StreamRecsWriter:
     def lists_path(self) -> str:
         return f"{self.out_root}/list_updates"
 
+    @property
+    def compact_path(self) -> str:
+        return f"{self.out_root}/seen_compacted"
+
+    def _snapshot(self, upto: int) -> DataFrame:
+        """The deduplicated seen events of batches up to ``upto``, written once
+        (a replay may write another attempt with the same rows)."""
+        try:
+            snap = self.spark.read.parquet(self.compact_path).filter(F.col("upto") == upto)
+            missing = snap.isEmpty()
+        except AnalysisException:
+            missing = True
+        if missing:
+            rows = self.spark.read.parquet(self.seen_path).filter(F.col("batch") <= upto).select("uid", "mid").distinct()
+            rows.write.parquet(f"{self.compact_path}/upto={upto}/attempt={uuid.uuid4().hex}")
+            snap = self.spark.read.parquet(self.compact_path).filter(F.col("upto") == upto)
+        first_attempt = snap.agg(F.min("attempt")).first()[0]
+        return snap.filter(F.col("attempt") == first_attempt).select("uid", "mid")
+
+    def _seen_events(self, batch_id: int) -> DataFrame:
+        """Every logged (uid, mid) up to this batch: the compacted snapshot of
+        the last whole ``compact_every`` batches plus the folders after it."""
+        upto = (batch_id // self.compact_every) * self.compact_every
+        folders = self.spark.read.parquet(self.seen_path).filter(F.col("batch") <= batch_id)
+        if upto == 0:
+            return folders.select("uid", "mid")
+        newer = folders.filter(F.col("batch") > upto).select("uid", "mid")
+        return self._snapshot(upto).unionByName(newer)
+
     def _attempt(self, base: str, batch_id: int) -> str:
         return f"{base}/batch={batch_id}/attempt={uuid.uuid4().hex}"
 
@@ -158,9 +192,7 @@ class StreamRecsWriter:
             recent = batch.filter(F.col("kind") == "recent")
             if recent.isEmpty():
                 return
-            seen_events = (
-                self.spark.read.parquet(self.seen_path).filter(F.col("batch") <= batch_id).select("uid", "mid")
-            )
+            seen_events = self._seen_events(batch_id)
             ratings = self.ratings
             touched = recent.select("uid").distinct()
             if touched.count() <= MAX_PUSHED_USERS:
@@ -200,6 +232,7 @@ def start_stream_recs(
     max_files_per_trigger: int | None = None,
     source_format: str = "parquet",
     file_glob: str | None = None,
+    compact_every: int = COMPACT_EVERY,
 ) -> StreamingQuery:
     """Start the real-time refresh over the log files in the ``log_path`` folder.
 
@@ -219,7 +252,7 @@ def start_stream_recs(
         keep_newest_events(keep), OUTPUT_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout
     )
     snapshot = snapshot_similar_movies(movie_recs, f"{out_root.rstrip('/')}/similar_movies_snapshot/{uuid.uuid4().hex}")
-    writer = StreamRecsWriter(spark, out_root, ratings, snapshot, use, k, threshold)
+    writer = StreamRecsWriter(spark, out_root, ratings, snapshot, use, k, threshold, compact_every)
     query = states.writeStream.foreachBatch(writer).option("checkpointLocation", checkpoint).outputMode("update")
     query = query.trigger(availableNow=True) if available_now else query.trigger(processingTime=interval)
     return query.start()

@@ -92,6 +92,16 @@ def test_stream_equals_batch_for_any_split(spark, scratch, parts):
     assert (payloads, dropped) == (12, 1)
 
 
+def test_compacted_seen_events_change_nothing(spark, scratch):
+    log = made_up_log(spark)
+    recs, ratings, current = tables(spark)
+    stage(log, f"{scratch}/log", 5)
+    final, _ = run_stream_recs(
+        spark, f"{scratch}/log", ratings, recs, current, f"{scratch}/work", max_files_per_trigger=1, compact_every=2
+    )
+    assert_same_rows(final.collect(), batch_answer(log, recs, ratings, current).collect())
+
+
 def test_stream_restart_keeps_state(spark, scratch):
     log = made_up_log(spark)
     recs, ratings, current = tables(spark)
