@@ -20,6 +20,9 @@ from pyspark.sql import functions as F
 from cinesift.operators.ranking import broadcast_if_small, pack_by_score, top_k_per_group, unique_keys, unpack_recs
 
 LIKE_ABOVE = 3.0
+# Scores are rounded to this many decimals, so candidates whose scores are
+# equal up to summation order tie exactly in the stored list order.
+SCORE_DECIMALS = 9
 
 
 def recent_ratings(events: DataFrame, keep: int = 40, use: int = 20) -> DataFrame:
@@ -98,7 +101,7 @@ def score_candidates(
         + F.log2(F.greatest(F.lit(1), F.col("likes")).cast("double"))
         - F.log2(F.greatest(F.lit(1), F.col("dislikes")).cast("double"))
     )
-    return agg.select("uid", F.col("c").alias("mid"), score.alias("score"))
+    return agg.select("uid", F.col("c").alias("mid"), F.round(score, SCORE_DECIMALS).alias("score"))
 
 
 def fresh_lists(touched: DataFrame, scored: DataFrame) -> DataFrame:

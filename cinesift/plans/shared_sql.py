@@ -135,8 +135,8 @@ candidates AS (
 ),
 scored AS (
     SELECT c.uid, c.rid AS mid,
-           avg(x.sim * r.score) + log2(greatest(1, count(*) FILTER (WHERE r.score > 3)))
-               - log2(greatest(1, count(*) FILTER (WHERE r.score <= 3))) AS score
+           round(avg(x.sim * r.score) + log2(greatest(1, count(*) FILTER (WHERE r.score > 3)))
+               - log2(greatest(1, count(*) FILTER (WHERE r.score <= 3))), 9) AS score
     FROM candidates c JOIN recent r ON r.uid = c.uid AND r.recency <= 20
     JOIN edges x ON x.mid = c.rid AND x.rid = r.mid
     WHERE x.sim > 0.6
