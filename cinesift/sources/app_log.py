@@ -43,8 +43,9 @@ def read_app_log_stream(
 
     ``path`` is the folder new log files land in; ``file_glob`` restricts
     which file names in it belong to the log. ``fmt`` is any streaming source
-    format; with ``kafka`` the record value is taken as the line and the
-    offset as ``pos``.
+    format; with ``kafka`` the record value is taken as the line and ``pos``
+    is the topic partition in the high bits and the offset in the low 40, so
+    it is unique and rises in arrival order within each partition.
     """
     reader = spark.readStream.options(**(options or {}))
     if file_glob:
@@ -52,7 +53,7 @@ def read_app_log_stream(
     if fmt == "kafka":
         raw = reader.format("kafka").load()
         return raw.select(
-            F.col("offset").alias("pos"),
+            (F.shiftleft(F.col("partition").cast("bigint"), 40) + F.col("offset")).alias("pos"),
             F.col("timestamp").alias("logged_at"),
             F.col("value").cast("string").alias("line"),
         )
