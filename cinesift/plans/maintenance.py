@@ -22,11 +22,15 @@ def apply_rating_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     reqs = src.requests("rate_movie")
     applied = ops.applied_rating_requests(reqs, src.user_accounts)
     merged = ops.upsert_ratings(src.ratings, ops.rating_changes(reqs, src.user_accounts))
-    result = store.write(merged, "ratings", cluster_by=["uid", "mid"])
-    store.write(ops.rating_log_lines(applied), "rating_log_appended")
     events = applied.select(F.col("req_id").alias("pos"), "uid", "mid", "score", "timestamp")
-    store.write(recent_ratings(events), "recent_rating_lists", cluster_by=["uid", "pos"])
-    return result
+    written = store.write_all(
+        {
+            "ratings": (merged, ["uid", "mid"]),
+            "rating_log_appended": (ops.rating_log_lines(applied), None),
+            "recent_rating_lists": (recent_ratings(events), ["uid", "pos"]),
+        }
+    )
+    return written["ratings"]
 
 
 def apply_tag_requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,10 +71,14 @@ def apply_remove_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     counts, keys = ops.removal_counts(src.api_requests, src.user_accounts, src.ratings, src.tags, src.catalogue)
     counts = store.write(counts, "removal_counts")
     reduced = ops.apply_removals(tables, keys)
-    store.write(reduced["ratings"], "ratings", cluster_by=["uid", "mid"])
-    store.write(reduced["tags"], "tags", cluster_by=["mid", "uid"])
-    store.write(reduced["movies"], "movies", cluster_by=["mid"])
-    store.write(reduced["user_accounts"], "user_accounts", cluster_by=["uid", "username"])
+    store.write_all(
+        {
+            "ratings": (reduced["ratings"], ["uid", "mid"]),
+            "tags": (reduced["tags"], ["mid", "uid"]),
+            "movies": (reduced["movies"], ["mid"]),
+            "user_accounts": (reduced["user_accounts"], ["uid", "username"]),
+        }
+    )
     return counts
 
 
