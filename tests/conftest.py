@@ -76,10 +76,6 @@ def normalise(value, places: int = 6):
     return value
 
 
-def rows_of(records, places: int = 6) -> list:
-    return sorted((tuple(normalise(v, places) for v in r) for r in records), key=repr)
-
-
 def _close(a, b, tol: float) -> bool:
     if isinstance(a, float) and isinstance(b, float):
         if a != a or b != b:
