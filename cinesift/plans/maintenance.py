@@ -169,3 +169,36 @@ SELECT req_id, endpoint, CAST(removed AS BIGINT) AS removed FROM handled
 UNION ALL
 SELECT req_id, endpoint, CAST(0 AS BIGINT) FROM reqs WHERE req_id NOT IN (SELECT req_id FROM handled)
 """
+
+# The Java string hash of a username: h = 31 * h + unit over its UTF-16 units
+# (characters above U+FFFF count as a surrogate pair), modulo 2^32, signed.
+_UTF16_UNITS_SQL = """
+flatten(list_transform(range(1, length(username) + 1), lambda i:
+    CASE WHEN unicode(substring(username, i, 1)) > 65535
+         THEN [55296 + ((unicode(substring(username, i, 1)) - 65536) >> 10),
+               56320 + ((unicode(substring(username, i, 1)) - 65536) & 1023)]
+         ELSE [unicode(substring(username, i, 1))] END))"""
+
+REGISTERED_USERS_SQL = f"""
+WITH reqs AS (
+    SELECT username, sent_at, req_id FROM api_requests
+    WHERE endpoint = 'register' AND username IS NOT NULL
+      AND username NOT IN (SELECT username FROM user_accounts)
+),
+firsts AS (
+    SELECT username, sent_at FROM (
+        SELECT *, row_number() OVER (PARTITION BY username ORDER BY sent_at, req_id) AS k FROM reqs
+    ) WHERE k = 1
+),
+hashed AS (
+    SELECT username, sent_at,
+           list_reduce(list_prepend(CAST(0 AS BIGINT), {_UTF16_UNITS_SQL}),
+                       lambda h, u: (h * 31 + u) % 4294967296) AS h
+    FROM firsts
+)
+SELECT uid, username, first, "timestamp", pref_genres FROM user_accounts
+UNION ALL
+SELECT CASE WHEN h >= 2147483648 THEN h - 4294967296 ELSE h END, username, true,
+       CAST(floor(epoch_us(sent_at) / 1000) AS BIGINT), []::VARCHAR[]
+FROM hashed
+"""
