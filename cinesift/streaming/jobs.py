@@ -8,13 +8,15 @@ everything present and returns the resulting table.
 
 from __future__ import annotations
 
+import time
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from cinesift.sources.store import TableStore
 from cinesift.sources.tables import SourceTables
 from cinesift.streaming.log_filter import run_log_filter
-from cinesift.streaming.recommender import dropped_payload_counts, final_stream_recs, start_stream_recs
+from cinesift.streaming.recommender import PayloadCounter, final_stream_recs, start_stream_recs
 
 
 def rating_log_filter(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,6 +42,8 @@ def run_stream_recs(
     same folder resumes from the checkpoint. Returns the final list table and
     the (payloads, dropped) counts of this run.
     """
+    counter = PayloadCounter()
+    spark.streams.addListener(counter)
     query = start_stream_recs(
         spark,
         log_path,
@@ -53,7 +57,15 @@ def run_stream_recs(
         **({} if compact_every is None else {"compact_every": compact_every}),
     )
     query.awaitTermination()
-    counts = dropped_payload_counts(query)
+    # Progress reaches listeners asynchronously (in order): wait for the report
+    # of the query's last batch before reading the totals.
+    last = query.lastProgress
+    run_id = str(query.runId)
+    deadline = time.monotonic() + 30
+    while last is not None and counter.last_batch.get(run_id, -1) < int(last.batchId) and time.monotonic() < deadline:
+        time.sleep(0.2)
+    spark.streams.removeListener(counter)
+    counts = counter.totals(run_id)
     try:
         final = final_stream_recs(spark, starting, f"{work_root}/out")
     except AnalysisException:

@@ -29,7 +29,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from cinesift.operators import realtime
@@ -258,15 +258,39 @@ def start_stream_recs(
     return query.start()
 
 
-def dropped_payload_counts(query: StreamingQuery) -> tuple[int, int]:
-    """(payloads, dropped) summed over the query's recent progress reports."""
-    payloads = dropped = 0
-    for progress in query.recentProgress:
+class PayloadCounter(StreamingQueryListener):
+    """Sums the observed (payloads, dropped) counts of every micro-batch.
+
+    Progress reports reach listeners for the whole life of a query, unlike
+    the query's bounded buffer of recent progress, so a long-running stream
+    keeps an exact total.
+    """
+
+    def __init__(self):
+        self.by_batch: dict[tuple[str, int], tuple[int, int]] = {}
+        self.last_batch: dict[str, int] = {}
+
+    def onQueryStarted(self, event):
+        pass
+
+    def onQueryProgress(self, event):
+        progress = event.progress
+        run = str(progress.runId)
+        self.last_batch[run] = max(self.last_batch.get(run, -1), int(progress.batchId))
         metrics = progress.observedMetrics.get("rating_payloads") if progress.observedMetrics else None
         if metrics is not None:
-            payloads += int(metrics["payloads"] or 0)
-            dropped += int(metrics["dropped"] or 0)
-    return payloads, dropped
+            key = (str(progress.runId), int(progress.batchId))
+            self.by_batch[key] = (int(metrics["payloads"] or 0), int(metrics["dropped"] or 0))
+
+    def onQueryIdle(self, event):
+        pass
+
+    def onQueryTerminated(self, event):
+        pass
+
+    def totals(self, run_id: str) -> tuple[int, int]:
+        rows = [v for (run, _), v in self.by_batch.items() if run == run_id]
+        return sum(p for p, _ in rows), sum(d for _, d in rows)
 
 
 def final_stream_recs(spark: SparkSession, starting: DataFrame, out_root: str) -> DataFrame:
