@@ -22,6 +22,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 STORE_CONF = "spark.cinesift.store"
+# Rows per output file at most, so a large range partition is still written as
+# several files of bounded size.
+MAX_RECORDS_PER_FILE = 5_000_000
 MANIFEST_SCHEMA = T.StructType(
     [
         T.StructField("name", T.StringType(), False),
@@ -96,7 +99,7 @@ class TableStore:
         out = df
         if cluster_by:
             out = out.repartitionByRange(*cluster_by).sortWithinPartitions(*cluster_by)
-        out.write.mode("errorifexists").format(fmt).save(path)
+        out.write.mode("errorifexists").option("maxRecordsPerFile", MAX_RECORDS_PER_FILE).format(fmt).save(path)
         row = self.spark.createDataFrame([(name, version, path, fmt)], MANIFEST_SCHEMA)
         row.coalesce(1).write.mode("errorifexists").parquet(f"{self.manifest_path}/entry={version}")
         self.written[name] = (path, fmt)
