@@ -265,3 +265,17 @@ def test_store_versions_and_formats(spark, tmp_path):
     assert store.read("t").collect()[0]["v"] == "b"
     # A fresh store object finds the newest version through the manifest.
     assert TableStore(spark, str(tmp_path / "store")).latest_path("t") == store.latest_path("t")
+
+
+def test_more_like_this_salted_join_equals_broadcast(spark, small_dir):
+    from cinesift.operators import search as search_ops
+    from cinesift.sources.tables import SourceTables
+
+    src = SourceTables(spark, small_dir)
+    postings = search_ops.build_search_index(catalog.movies_with_tags(src.catalogue, src.tags)).checkpoint()
+    broadcast = search_ops.more_like_this(postings).collect()
+    salted = search_ops.more_like_this(postings, max_broadcast_terms=0).collect()
+    assert broadcast and sorted(map(tuple, broadcast)) == sorted(map(tuple, salted))
+    # Every term split into many salts: each (seed, document) pair still meets once.
+    split = search_ops.more_like_this(postings, max_broadcast_terms=0, pairs_per_salt=1).collect()
+    assert sorted(map(tuple, broadcast)) == sorted(map(tuple, split))
