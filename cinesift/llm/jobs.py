@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from cinesift.llm import near_duplicates
+from cinesift.llm import near_duplicates, quality_model, quality_rules, shard_tree
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -14,3 +15,39 @@ def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's near-duplicate class: ``doc_id, class_id``."""
     return near_duplicates.near_duplicate_classes(_table(spark, data_dir, "documents"))
+
+
+#: Score from which a document counts as good.
+GOOD_SCORE = 0.3
+
+
+def _held_out(id_col: str = "doc_id"):
+    """One id in five, by its checksum, is kept from training."""
+    return F.crc32(F.col(id_col).cast("string").cast("binary")) % 5 == 0
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's quality score from 0 to 1, and whether it was held out of training."""
+    described = quality_model.describe_texts(_table(spark, data_dir, "documents")).checkpoint()
+    labels = _table(spark, data_dir, "labels").where(~_held_out()).select(F.col("doc_id").alias("id"), F.col("quality").alias("good"))
+    model = quality_model.fit_quality_model(described, labels)
+    scored = quality_model.score_texts(described, model).withColumnRenamed("id", "doc_id")
+    return scored.select("doc_id", _held_out().alias("held_out"), "score", (F.col("score") >= GOOD_SCORE).cast("int").alias("predicted"))
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's form measures and whether the quality rules keep it."""
+    judged = quality_rules.apply_rules(_table(spark, data_dir, "documents"))
+    base_failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
+    return judged.withColumn("base_failed", base_failed).select("doc_id", *quality_rules.REPORTED, "base_failed", "kept")
+
+
+def document_shards(spark: SparkSession, data_dir: str, shards: int = 16) -> DataFrame:
+    """Every document's place in 16 shards, and its shard if one more is added."""
+    text = F.coalesce(F.col("text"), F.lit(""))
+    docs = _table(spark, data_dir, "documents").select(
+        "doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text.cast("binary")).alias("text_crc32")
+    )
+    tree = shard_tree.even_tree(shards)
+    placed = shard_tree.assign_shards(docs, tree, grown=shard_tree.with_new_region(tree, shards))
+    return placed.select("doc_id", "size", "text_crc32", F.lit("key").alias("law"), "shard", "slot", "grown_shard")

@@ -8,7 +8,7 @@ without decoding them. Null texts count as empty.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import cached_property, lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -77,12 +77,20 @@ class Words:
         """For each word, the index of its text."""
         return np.repeat(np.arange(len(self.bounds) - 1), self.counts)
 
-    def hashes(self) -> np.ndarray:
-        """A 64-bit hash of each word's bytes, alike in every batch."""
-        up, down = powers(len(self.data) + 1)
+    @cached_property
+    def _total(self) -> np.ndarray:
+        up, _ = powers(len(self.data) + 1)
         total = np.zeros(len(self.data) + 1, dtype=np.uint64)
         np.cumsum(_BYTE_CODES[self.data] * up[: len(self.data)], out=total[1:])
-        return mix64((total[self.end] - total[self.start]) * down[self.start])
+        return total
+
+    def span_hashes(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+        """A 64-bit hash of the bytes of each span, alike in every batch."""
+        return mix64((self._total[end] - self._total[start]) * powers(len(self.data) + 1)[1][start])
+
+    def hashes(self) -> np.ndarray:
+        """A 64-bit hash of each word."""
+        return self.span_hashes(self.start, self.end)
 
     def per_text(self, flags: np.ndarray) -> np.ndarray:
         """Sum of one value per word over each text."""
