@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinesift.llm import near_duplicates, quality_model, quality_rules, shard_tree
+from cinesift.llm import byte_bpe, license_scan, near_duplicates, packing, quality_model, quality_rules, shard_tree, top_search, training_order
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -51,3 +53,45 @@ def document_shards(spark: SparkSession, data_dir: str, shards: int = 16) -> Dat
     tree = shard_tree.even_tree(shards)
     placed = shard_tree.assign_shards(docs, tree, grown=shard_tree.with_new_region(tree, shards))
     return placed.select("doc_id", "size", "text_crc32", F.lit("key").alias("law"), "shard", "slot", "grown_shard")
+
+
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licence that each document is, and the licence notices among its lines."""
+    return license_scan.find_licenses(_table(spark, data_dir, "documents"))
+
+
+def _tokenizer(name: str) -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
+def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's token count, and digests of its ids and of the text they decode to."""
+    path = _tokenizer("byte_bpe_50k.tiktoken")
+    decoded = byte_bpe.decode_ids(byte_bpe.encode_texts(_table(spark, data_dir, "documents"), path), path)
+    return decoded.select(
+        "doc_id",
+        (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The k best partners of every hundredth embedding by integer inner product."""
+    rows = _table(spark, data_dir, "embeddings").where(top_search.usable(F.col("embedding")))
+    whole = F.transform("embedding", lambda x: F.floor(x.cast("double") * 1024).cast("long"))
+    vectors = rows.select(F.col("vec_id").alias("id"), whole.alias("vector"))
+    found = top_search.top_scores(vectors, vectors.where("id % 100 = 0"), k)
+    return found.select("query_id", "rank", F.col("id").alias("vec_id"), "score")
+
+
+def training_files(spark: SparkSession, data_dir: str, key: int = 2024) -> DataFrame:
+    """Write all documents' tokens in training order to a new shared folder; one row per file."""
+    shared = spark.sparkContext.getCheckpointDir()
+    sequences = training_order.token_sequences(_table(spark, data_dir, "documents"), _tokenizer("byte_bpe_50k.tiktoken"))
+    return training_order.write_in_order(sequences, f"{shared}/training-{uuid4().hex}", key)
+
+
+def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's pieces in training windows of 4096 tokens."""
+    return packing.pack_documents(_table(spark, data_dir, "documents"), _tokenizer("word_bpe_49k.json"))
