@@ -15,7 +15,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cinesift.llm.measures import Measures
@@ -128,3 +128,14 @@ def score_texts(described: DataFrame, model: QualityModel) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(model.scores(x), pa.float64())], ["id", "score"])
 
     return described.mapInArrow(run, "id long, score double")
+
+
+def quality_score(text: Column, model: QualityModel) -> Column:
+    """The score of each text, for filters that should not move the documents."""
+
+    @F.arrow_udf("double")
+    def score(texts: pa.Array) -> pa.Array:
+        parts = [model.scores(text_statistics(Measures(data, bounds))) for _, _, data, bounds in text_chunks(texts)]
+        return pa.array(np.concatenate(parts) if parts else [], pa.float64())
+
+    return score(text)

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cinesift.llm.measures import Measures
@@ -110,3 +110,14 @@ def apply_rules(
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     counts = "".join(f"{name} long, " for name in report)
     return rows.mapInArrow(judge, f"id {rows.schema['id'].dataType.simpleString()}, {counts}kept boolean").withColumnRenamed("id", id_col)
+
+
+def passes_rules(text: Column, rules: Sequence[Rule]) -> Column:
+    """Whether each text passes the rules, which run in the given order."""
+
+    @F.arrow_udf("boolean")
+    def judge(texts: pa.Array) -> pa.Array:
+        parts = [passes(Measures(data, bounds), rules) for _, _, data, bounds in text_chunks(texts)]
+        return pa.array(np.concatenate(parts) if parts else [], pa.bool_())
+
+    return judge(text)
