@@ -3,7 +3,8 @@
 A window is 50 consecutive words of one document. A word goes if a window that
 covers it also occurs in a document with a smaller id.
 
-1. Every window has an anchor, its 25-word phrase with the smallest hash, so
+1. Of equal texts, all but the first go whole if they have a window at all; only
+   the first is searched. Every window has an anchor, its 25-word phrase with the smallest hash, so
    equal windows have equal anchors. Anchors of a single document end there.
 2. Windows with a shared anchor are matched by hash, which confirms the passages
    that recur and the first document of each.
@@ -33,6 +34,8 @@ PHRASE_WORDS = 8
 PHRASE_STEP = WINDOW_WORDS - PHRASE_WORDS + 1
 #: Text of passages in a shard, and of documents that stream through one copy of it.
 SHARD_BYTES = 1 << 21
+#: The end of a stretch that covers any text.
+WHOLE = 1 << 40
 SALT = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -186,7 +189,7 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     continue
                 own = slice(words.first[i - start], words.first[i - start + 1])
                 gone = np.zeros(own.stop - own.start, dtype=bool)
-                for a, b in zip(edges[i][::2], edges[i][1::2]):
+                for a, b in zip(edges[i][::2], edges[i][1::2]) if len(gone) >= WINDOW_WORDS else ():
                     gone[a:b] = True
                 # A removed word goes with the white space after it.
                 ends = np.append(words.start[own][1:], bounds[i - start + 1])
@@ -210,14 +213,18 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     """
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.xxhash64(text_col).alias("v"), F.col(text_col).alias("text"))
     real = rows.where("id is not null and text is not null")
-    anchors = real.mapInArrow(_anchors, "id long, v long, anchor long").checkpoint()
+    # Of equal texts only the first is searched: all windows of the others start in it.
+    keys = real.select("id", "v", F.crc32(F.col("text").cast("binary")).alias("crc")).distinct().checkpoint()
+    firsts = keys.groupBy("v", "crc").agg(F.min("id").alias("first"))
+    copies = keys.join(firsts, ["v", "crc"]).where("id > first").select("id", "v", F.array(F.lit(0), F.lit(WHOLE)).cast("array<long>").alias("edges"))
+    anchors = real.mapInArrow(_anchors, "id long, v long, anchor long").join(copies.select("id", "v"), ["id", "v"], "left_anti").checkpoint()
     shared = anchors.groupBy("anchor").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high").select("anchor")
     held = anchors.join(shared, "anchor").groupBy("id", "v").agg(F.collect_set("anchor").alias("anchors"))
     texts = real.join(held, ["id", "v"]).dropDuplicates(["id", "v"]).checkpoint()
 
     windows = texts.mapInArrow(_shared_windows, "window long, id long, v long, place int")
-    firsts = windows.groupBy("window").agg(F.min("id").alias("owner"), F.max("id").alias("high")).where("owner < high").select("window", "owner")
-    recurring = windows.join(firsts, "window").select("id", "v", "owner", F.when(F.col("id") == F.col("owner"), F.col("place")).alias("place"))
+    owners = windows.groupBy("window").agg(F.min("id").alias("owner"), F.max("id").alias("high")).where("owner < high").select("window", "owner")
+    recurring = windows.join(owners, "window").select("id", "v", "owner", F.when(F.col("id") == F.col("owner"), F.col("place")).alias("place"))
     # One row for each document and owner; the places only matter where they are the same.
     met = recurring.groupBy("id", "v", "owner").agg(F.collect_list("place").alias("places")).checkpoint()
 
@@ -226,14 +233,15 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     total = passages.agg(F.sum(F.octet_length("passage"))).first()[0] or 0
     shard = F.pmod(F.xxhash64("owner"), F.lit(total // SHARD_BYTES + 1)).alias("shard")
     visits = met.where("id > owner").select("id", "v", shard).distinct().join(texts, ["id", "v"])
-    copies = visits.groupBy("shard").agg(F.ceil(F.sum(F.octet_length("text")) / SHARD_BYTES).alias("copies")).checkpoint()
-    visits = visits.join(copies, "shard").select("shard", F.pmod(F.xxhash64("id", "v", F.lit("copy")), "copies").alias("copy"), "id", "v", "text")
-    spread = copies.select("shard", F.explode(F.sequence(F.lit(0).cast("long"), F.col("copies") - 1)).alias("copy"))
+    loads = visits.groupBy("shard").agg(F.ceil(F.sum(F.octet_length("text")) / SHARD_BYTES).alias("lanes")).checkpoint()
+    visits = visits.join(loads, "shard").select("shard", F.pmod(F.xxhash64("id", "v", F.lit("lane")), "lanes").alias("lane"), "id", "v", "text")
+    spread = loads.select("shard", F.explode(F.sequence(F.lit(0).cast("long"), F.col("lanes") - 1)).alias("lane"))
     sent = passages.select("owner", "passage", shard).join(spread, "shard")
     found = (
-        sent.groupBy("shard", "copy")
-        .cogroup(visits.groupBy("shard", "copy"))
+        sent.groupBy("shard", "lane")
+        .cogroup(visits.groupBy("shard", "lane"))
         .applyInArrow(_find, "id long, v long, edges array<long>")
+        .union(copies)
         .groupBy("id", "v")
         .agg(F.flatten(F.collect_list("edges")).alias("edges"))
     )
