@@ -23,7 +23,7 @@ def canonical_lines(text: Column) -> Column:
     form = F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), _HOLDER_LINES, "")
     form = F.regexp_replace(form, r"[^\p{L}\p{N}\n]+", " ")
     form = reduce(lambda out, pair: F.replace(out, F.lit(pair[0]), F.lit(pair[1])), EQUAL_SPELLINGS, form)
-    return F.filter(F.transform(F.split(form, "\n"), F.trim), lambda line: line != "")
+    return F.filter(F.transform(F.split(form, "\n"), lambda line: F.trim(line)), lambda line: line != "")
 
 
 def _digest(text: Column) -> Column:
