@@ -13,10 +13,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A decimal integer: optional sign, then digits only (no spaces, no exponent).
-DECIMAL_INT_PATTERN = r"^[+-]?[0-9]+$"
+DECIMAL_INT_PATTERN = r"^[+-]?[0-9]+\z"
 # A finite decimal number: digits with an optional fraction, or a bare fraction.
 # NaN, Infinity, exponents and decimal commas do not match.
-DECIMAL_NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+DECIMAL_NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 
 # Stored times above this are epoch milliseconds, below it epoch seconds.
 MILLIS_THRESHOLD = 100_000_000_000

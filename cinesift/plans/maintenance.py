@@ -16,17 +16,24 @@ from cinesift.sources.tables import SourceTables
 
 def apply_rating_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge rate requests into the rating store; log each applied rating and
-    update the users' recent-event lists. Returns the new rating table."""
+    update the users' recent-event lists. Returns the new rating table.
+
+    Log lines and events follow those that earlier runs stored."""
     src = SourceTables(spark, data_dir)
     store = TableStore.from_session(spark)
     reqs = src.requests("rate_movie")
     applied = ops.applied_rating_requests(reqs, src.user_accounts)
     merged = ops.upsert_ratings(src.ratings, ops.rating_changes(reqs, src.user_accounts))
     events = applied.select(F.col("req_id").alias("pos"), "uid", "mid", "score", "timestamp")
+    if store.exists("recent_rating_lists"):
+        events = events.unionByName(store.read("recent_rating_lists").select(events.columns)).dropDuplicates(["uid", "pos"])
+    lines = ops.rating_log_lines(applied)
+    if store.exists("rating_log_appended"):
+        lines = store.read("rating_log_appended").unionByName(lines)
     written = store.write_all(
         {
             "ratings": (merged, ["uid", "mid"]),
-            "rating_log_appended": (ops.rating_log_lines(applied), None),
+            "rating_log_appended": (lines, None),
             "recent_rating_lists": (recent_ratings(events), ["uid", "pos"]),
         }
     )
@@ -41,9 +48,15 @@ def apply_tag_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     new = ops.new_tag_rows(src.requests("newtag"), src.user_accounts)
     tags = src.tags.unionByName(new.select("uid", "mid", "tag", "timestamp"))
     result = store.write(tags, "tags", cluster_by=["mid", "uid"])
-    docs = movies_with_tags(src.catalogue, src.tags)
-    touched = store.write(ops.extend_documents(docs, new), "search_documents_touched", cluster_by=["mid"])
-    store.write(build_search_index(touched), "search_postings_touched", cluster_by=["field", "term", "mid"])
+    docs = store.read("search_documents") if store.exists("search_documents") else movies_with_tags(src.catalogue, src.tags)
+    touched = ops.extend_documents(docs, new).checkpoint()
+    others = docs.join(touched, "mid", "left_anti")
+    store.write(others.unionByName(touched.select(docs.columns)), "search_documents", cluster_by=["mid"])
+    if store.exists("search_postings"):
+        postings = store.read("search_postings").join(touched.select("mid"), "mid", "left_anti").unionByName(build_search_index(touched))
+    else:
+        postings = build_search_index(others).unionByName(build_search_index(touched))
+    store.write(postings, "search_postings", cluster_by=["field", "term", "mid"])
     return result
 
 

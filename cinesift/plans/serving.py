@@ -52,6 +52,13 @@ def similar_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     return req_ops.similar_movies(src.requests("same"), src.movie_recs)
 
 
+def similar_movies_page(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each 'same' request's similar movies as ranked movie records."""
+    src = SourceTables(spark, data_dir)
+    ranked = similar_movies(spark, data_dir).withColumnRenamed("rid", "mid").checkpoint()
+    return catalog_ops.hydrate(ranked, src.catalogue, src.ratings).select("req_id", "rank", "mid", "r", "name", "genres", "avg_score")
+
+
 def exclude_seen(spark: SparkSession, data_dir: str) -> DataFrame:
     src = SourceTables(spark, data_dir)
     return req_ops.exclude_seen(src.stream_recs, src.ratings)
@@ -192,6 +199,12 @@ SELECT x.uid, CAST(x.rank AS INTEGER) AS rank, x.rid AS mid, x.r, c.name, c.genr
 FROM ranked x JOIN catalogue c ON c.mid = x.rid LEFT JOIN averages a ON a.mid = x.rid
 """
 
+SIMILAR_MOVIE_PAGES_SQL = f"""
+WITH {shared_sql.CATALOGUE_CTE}, {shared_sql.AVERAGES_CTE}, answers AS ({SIMILAR_MOVIE_ANSWERS_SQL})
+SELECT x.req_id, x.rank, x.rid AS mid, x.r, c.name, c.genres, coalesce(a.avg_score, 0.0) AS avg_score
+FROM answers x JOIN catalogue c ON c.mid = x.rid LEFT JOIN averages a ON a.mid = x.rid
+"""
+
 ENDPOINT_LIST_ANSWERS_SQL = f"""
 WITH {shared_sql.CATALOGUE_CTE}, {shared_sql.AVERAGES_CTE}, {shared_sql.MONTHLY_CTE},
 hot AS (SELECT 'hot' AS endpoint, row_number() OVER (ORDER BY yearmonth DESC, count DESC, mid) AS rank, mid FROM monthly),

@@ -17,6 +17,7 @@ from __future__ import annotations
 import time
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -123,7 +124,9 @@ class TableStore:
             return self.written[name]
         try:
             manifest = self.spark.read.option("mergeSchema", "true").parquet(self.manifest_path)
-        except Exception:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return None
         fmt = F.coalesce(F.col("format"), F.lit("parquet")) if "format" in manifest.columns else F.lit("parquet")
         row = (

@@ -19,10 +19,15 @@ from cinesift.streaming.log_filter import run_log_filter
 from cinesift.streaming.recommender import PayloadCounter, final_stream_recs, start_stream_recs
 
 
+def log_path(data_dir: str) -> str:
+    """The log table as a glob, which a stream follows whether it is a file or a folder."""
+    return f"{data_dir}/{{app_log}}.parquet"
+
+
 def rating_log_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the log through the payload filter into a fresh output folder."""
     root = TableStore.from_session(spark).scratch("rating_log_filter")
-    return run_log_filter(spark, data_dir, f"{root}/payloads", f"{root}/checkpoint", file_glob="app_log.parquet")
+    return run_log_filter(spark, log_path(data_dir), f"{root}/payloads", f"{root}/checkpoint")
 
 
 def run_stream_recs(
@@ -61,14 +66,16 @@ def run_stream_recs(
     # of the query's last batch before reading the totals.
     last = query.lastProgress
     run_id = str(query.runId)
-    deadline = time.monotonic() + 30
-    while last is not None and counter.last_batch.get(run_id, -1) < int(last.batchId) and time.monotonic() < deadline:
+    while last is not None and counter.last_batch.get(run_id, -1) < int(last.batchId):
         time.sleep(0.2)
     spark.streams.removeListener(counter)
     counts = counter.totals(run_id)
     try:
         final = final_stream_recs(spark, starting, f"{work_root}/out")
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        # No event has ever changed a list.
         final = starting.select("uid", "recs")
     return final, counts
 
@@ -79,12 +86,11 @@ def streaming_recs(spark: SparkSession, data_dir: str) -> DataFrame:
     store = TableStore.from_session(spark)
     final, (payloads, dropped) = run_stream_recs(
         spark,
-        data_dir,
+        log_path(data_dir),
         src.ratings,
         src.movie_recs,
         src.stream_recs,
         store.scratch("streaming_recs"),
-        file_glob="app_log.parquet",
     )
     store.write(spark.createDataFrame([(payloads, dropped)], "payloads bigint, dropped bigint"), "stream_payload_counts")
     return store.write(final, "stream_recs", cluster_by=["uid"])

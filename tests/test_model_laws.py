@@ -60,7 +60,7 @@ def test_offline_lists(spark, small_dir):
         scores = [s for _, s in sorted(ranked)]
         assert len(scores) <= 20 and scores == sorted(scores, reverse=True)
     sims = {(r["id"], r["rid"]): r["score"] for r in out.filter("kind = 'movie'").collect()}
-    assert all(0.6 < s <= 1 + 1e-9 for s in sims.values())
+    assert all(0.6 < s <= 1 for s in sims.values())
     assert all(abs(sims[(b, a)] - s) < 1e-6 for (a, b), s in sims.items())
 
 
