@@ -11,8 +11,10 @@ from __future__ import annotations
 
 import os
 import zlib
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -28,11 +30,12 @@ POOL_TOKENS = 2_000_000
 QUERY_TERMS = 12
 #: BM25's saturation and length weight.
 K1, B = 1.2, 0.75
-CACHED_WORDS = 300_000
+#: Words whose ids a task remembers.
+CACHED_WORDS = 700_000
 
 
 class WordTokenizer:
-    """Token ids of texts for a tokenizer that never joins white-space-separated words.
+    """Token ids for a tokenizer that lowers case and never joins words, nor letters and marks.
 
     Words repeat, so the ids of each are kept and only new words are tokenized.
     """
@@ -45,14 +48,26 @@ class WordTokenizer:
 
     def encode_batch(self, texts: list[str]) -> list[np.ndarray]:
         split = [text.replace("\n", " ").split(" ") for text in texts]
-        new = list({word for words in split for word in words if word not in self.words})
+        new = set(chain.from_iterable(split)).difference(self.words)
         if len(self.words) + len(new) > CACHED_WORDS:
             self.words = {}
-            new = list({word for words in split for word in words})
-        for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.words[word] = np.array(found.ids, dtype="<u4").tobytes()
+            new = set(chain.from_iterable(split))
+        # Most new words are known ones with a capital or a comma or full stop.
+        parts = {word: self._parts(word) for word in new}
+        unknown = list({part for pair in parts.values() for part in pair if part not in self.words})
+        for part, found in zip(unknown, self.tokenizer.encode_batch_fast(unknown, add_special_tokens=False)):
+            self.words[part] = array("I", found.ids).tobytes()
+        for word, (stem, mark) in parts.items():
+            self.words[word] = self.words[stem] + self.words[mark]
         return [np.frombuffer(b"".join(map(self.words.__getitem__, words)), dtype="<u4") for words in split]
 
+    @staticmethod
+    def _parts(word: str) -> tuple[str, str]:
+        """Two strings whose ids in turn are the word's: a mark after a letter or digit stands alone."""
+        mark = word[-1:] if word[-1:] in (",", ".") and word[-2:-1].lower().isalnum() else ""
+        stem = word[: len(word) - len(mark)]
+        return stem.lower() if stem.isascii() else stem, mark
+
 
 @lru_cache(maxsize=1)
 def _tokenizer(definition: str) -> WordTokenizer:
