@@ -30,7 +30,8 @@ _RUNS = re.compile(rf" ?[^{_S}]+|[{_S}]+(?![^{_S}])|[{_S}]+")
 _PIECES = regex.compile(SPLIT_PATTERN)
 
 #: Runs in one generation of a task's memory (there are two), and the longest such run.
-CACHED_RUNS = 250_000
+CACHED_RUNS = 350_000
+CACHED_PIECES = 600_000
 CACHED_LENGTH = 64
 
 class ByteBPE:
@@ -103,7 +104,7 @@ class ByteBPE:
                 if (known := self.pieces.get(piece)) is None:
                     known = tuple(self.encode_piece(piece.encode()))
                     if len(piece) <= CACHED_LENGTH:
-                        if len(self.pieces) >= CACHED_RUNS:
+                        if len(self.pieces) >= CACHED_PIECES:
                             self.pieces.clear()
                         self.pieces[piece] = known
                 ids += known

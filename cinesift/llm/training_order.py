@@ -48,6 +48,17 @@ def permuted(numbers: np.ndarray, size: int, key: int) -> np.ndarray:
     return out.astype(np.int64)
 
 
+def pack_ids(ids: np.ndarray) -> bytes:
+    """Compressed ids, the bytes of equal weight together."""
+    planes = np.ascontiguousarray(ids.astype("<u4").view(np.uint8).reshape(-1, 4).T)
+    return pa.compress(planes.tobytes(), "zstd", asbytes=True)
+
+
+def unpack_ids(packed: bytes, count: int) -> np.ndarray:
+    planes = np.frombuffer(pa.decompress(packed, 4 * count, "zstd", asbytes=True), dtype=np.uint8)
+    return np.ascontiguousarray(planes.reshape(4, count).T).view("<u4").reshape(-1)
+
+
 def _sequences(rank_file, length: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, rank_file.value.splitlines())}
@@ -57,7 +68,7 @@ def _sequences(rank_file, length: int):
 
         def rows(stream: np.ndarray, first: int) -> pa.RecordBatch:
             pieces = [stream[i : i + length] for i in range(0, len(stream), length)]
-            packed = [pa.compress(piece.astype("<u4").tobytes(), "zstd", asbytes=True) for piece in pieces]
+            packed = [pack_ids(piece) for piece in pieces]
             return pa.RecordBatch.from_arrays(
                 [pa.array([part] * len(pieces), pa.int64()), pa.array(range(first, first + len(pieces)), pa.int64()), pa.array(map(len, pieces), pa.int32()), pa.array(packed, pa.binary())],
                 ["part", "number", "tokens", "packed"],
@@ -84,7 +95,7 @@ def token_sequences(docs: DataFrame, rank_path: str, text_col: str = "text", len
     Each text is followed by the id after the last rank; a null text is that id
     alone. Sequences run on over text ends; only the last of an input partition
     may be short. ``sequence`` counts from 0 without gaps; ``packed`` holds the
-    ids as compressed little-endian unsigned 32-bit integers.
+    ids for :func:`unpack_ids`.
     """
     with open(rank_path, "rb") as file:
         ranks = docs.sparkSession.sparkContext.broadcast(file.read())
@@ -92,7 +103,8 @@ def token_sequences(docs: DataFrame, rank_path: str, text_col: str = "text", len
     sizes = cut.groupBy("part").agg(F.count("*").alias("size"))
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     starts = sizes.select("part", F.coalesce(F.sum("size").over(before), F.lit(0)).alias("start"))
-    return cut.join(starts, "part").select((F.col("start") + F.col("number")).alias("sequence"), "tokens", "packed")
+    # One small row per input partition, so its size is bounded by the scan's own task list.
+    return cut.join(F.broadcast(starts), "part").select((F.col("start") + F.col("number")).alias("sequence"), "tokens", "packed")
 
 
 def write_in_order(sequences: DataFrame, folder: str, key: int, length: int = SEQUENCE_TOKENS, width: int = 2, per_file: int = FILE_SEQUENCES) -> DataFrame:
@@ -116,7 +128,7 @@ def write_in_order(sequences: DataFrame, folder: str, key: int, length: int = SE
         table = table.sort_by("slot")
         out = np.full((table.num_rows, length), pad, dtype=f"<u{width}")
         for i, (tokens, packed) in enumerate(zip(table["tokens"].to_pylist(), table["packed"])):
-            out[i, :tokens] = np.frombuffer(pa.decompress(packed.as_py(), 4 * tokens, "zstd", asbytes=True), dtype="<u4")
+            out[i, :tokens] = unpack_ids(packed.as_py(), tokens)
         number, data = table["file"][0].as_py(), out.tobytes()
         store, root = pa.fs.FileSystem.from_uri(folder)
         store.create_dir(root)

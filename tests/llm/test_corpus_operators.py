@@ -182,8 +182,7 @@ def test_training_order_is_a_permutation_that_reads_from_any_slot(spark, rank_pa
     assert len(back) == size - 5
     for slot, ids in enumerate(back, 5):
         row = rows[order[slot]]
-        raw = training_order.pa.decompress(row.packed, 4 * row.tokens, "zstd", asbytes=True)
-        assert ids[: row.tokens].tolist() == np.frombuffer(raw, "<u4").tolist()
+        assert ids[: row.tokens].tolist() == training_order.unpack_ids(row.packed, row.tokens).tolist()
 
 
 def test_packing_places_every_token_once(spark):
