@@ -56,7 +56,7 @@ def apply_tag_requests(spark: SparkSession, data_dir: str) -> DataFrame:
         postings = store.read("search_postings").join(touched.select("mid"), "mid", "left_anti").unionByName(build_search_index(touched))
     else:
         postings = build_search_index(others).unionByName(build_search_index(touched))
-    store.write(postings, "search_postings", cluster_by=["field", "term", "mid"])
+    store.write(postings.select("field", "term", "mid", "tf", "len"), "search_postings", cluster_by=["field", "term", "mid"])
     return result
 
 

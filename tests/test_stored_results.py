@@ -8,8 +8,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from cinesift.functions.columns import strict_double, strict_long
+from cinesift.operators.search import build_search_index
 from cinesift.plans import maintenance, realtime, refresh
 from cinesift.sources.store import TableStore
+from cinesift.sources.tables import SourceTables
 from cinesift.streaming import jobs
 from tests.conftest import assert_same_rows
 
@@ -51,11 +53,13 @@ def test_rating_requests_extend_the_stored_log_and_lists(spark, small_dir):
 
 
 def test_new_tags_reach_the_search_index(spark, small_dir):
-    tags = maintenance.apply_tag_requests(spark, small_dir)
-    newest = tags.where("trim(tag) rlike '^[a-z]+$'").join(TableStore.from_session(spark).read("search_documents").select("mid"), "mid")
-    wanted = newest.select("mid", F.lower(F.trim("tag")).alias("term")).distinct()
-    postings = TableStore.from_session(spark).read("search_postings").where("field = 'tags'")
-    assert wanted.count() and wanted.join(postings, ["mid", "term"], "left_anti").count() == 0
+    stored = SourceTables(spark, small_dir).tags
+    new = maintenance.apply_tag_requests(spark, small_dir).exceptAll(stored)
+    store = TableStore.from_session(spark)
+    docs = store.read("search_documents")
+    touched = new.join(docs.select("mid", "tags"), "mid")
+    assert touched.count() and touched.where("not contains(concat('|', tags, '|'), concat('|', tag, '|'))").count() == 0
+    assert_same_rows(store.read("search_postings").collect(), build_search_index(docs).collect())
 
 
 def test_refresh_keeps_ratings_of_the_loaded_file(spark, small_dir):
