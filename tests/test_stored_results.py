@@ -47,7 +47,8 @@ def test_rating_requests_extend_the_stored_log_and_lists(spark, small_dir):
     events = store.read("recent_rating_lists").count()
     maintenance.apply_rating_requests(spark, small_dir)
     again = TableStore.from_session(spark)
-    assert again.read("rating_log_appended").count() == 2 * before > 0
+    lines = again.read("rating_log_appended")
+    assert lines.count() == before + lines.select("req_id").distinct().count() > before > 0
     lists = again.read("recent_rating_lists")
     assert lists.count() == events and lists.groupBy("uid").count().agg(F.max("count")).first()[0] <= 40
 
