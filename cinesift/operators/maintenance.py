@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cinesift.functions.columns import epoch_millis, epoch_seconds, java_string_hash
+from cinesift.functions.columns import epoch_millis, epoch_seconds, java_string_hash, stored_time_seconds
 from cinesift.operators.catalog import movies_with_tags
 from cinesift.operators.ranking import broadcast_if_small
 from cinesift.operators.requests import normalize_ratings, resolved_requests, uid_collisions
@@ -55,6 +55,29 @@ def upsert_ratings(ratings: DataFrame, changes: DataFrame) -> DataFrame:
     return merged.unionByName(inserted)
 
 
+def compact_ratings(ratings: DataFrame) -> DataFrame:
+    """One row per (uid, mid): the latest score (ties within a second: the highest)
+    at the pair's earliest time in seconds. Columns: uid, mid, score, timestamp."""
+    secs = stored_time_seconds("timestamp")
+    pairs = ratings.groupBy("uid", "mid").agg(
+        F.max(F.struct(secs.alias("t"), F.col("score").alias("s"))).alias("last"), F.min(secs).alias("timestamp")
+    )
+    return pairs.select("uid", "mid", F.col("last.s").alias("score"), "timestamp")
+
+
+def append_to_log(log: DataFrame, requests: DataFrame, applied: DataFrame) -> DataFrame:
+    """The log with one line per applied rating after all others, in request order.
+
+    Positions rise with ``sent_at``, then ``req_id``; they may leave gaps, which
+    spares numbering all requests in one task. Columns: pos, logged_at, line.
+    """
+    end = log.agg(F.max("pos")).first()[0]
+    lines = rating_log_lines(applied).join(requests.select("req_id", "sent_at"), "req_id")
+    ordered = lines.repartitionByRange("sent_at", "req_id").sortWithinPartitions("sent_at", "req_id")
+    pos = F.lit(-1 if end is None else end).cast("bigint") + 1 + F.monotonically_increasing_id()
+    return log.select("pos", "logged_at", "line").unionByName(ordered.select(pos.alias("pos"), F.col("sent_at").alias("logged_at"), "line"))
+
+
 def rating_log_lines(applied: DataFrame) -> DataFrame:
     """One log line per applied rating: marker then ``uid|mid|score|seconds``."""
     payload = F.concat_ws("|", F.col("uid").cast("string"), F.col("mid").cast("string"), F.col("score").cast("string"), F.col("timestamp").cast("string"))

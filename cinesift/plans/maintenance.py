@@ -7,9 +7,12 @@ from pyspark.sql import functions as F
 
 from cinesift.operators import maintenance as ops
 from cinesift.operators.catalog import movies_with_tags
-from cinesift.operators.realtime import recent_ratings
+from cinesift.operators.realtime import recent_ratings, refresh_user_recs, replace_user_recs
 from cinesift.operators.search import build_search_index
 from cinesift.plans import shared_sql
+from cinesift.plans.loading import MOVIES_WITH_TAGS_SQL
+from cinesift.plans.realtime import REPLACED_STREAM_LISTS_SQL
+from cinesift.sources.app_log import rating_events_from_log
 from cinesift.sources.store import TableStore
 from cinesift.sources.tables import SourceTables
 
@@ -49,15 +52,50 @@ def apply_tag_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     tags = src.tags.unionByName(new.select("uid", "mid", "tag", "timestamp"))
     result = store.write(tags, "tags", cluster_by=["mid", "uid"])
     docs = store.read("search_documents") if store.exists("search_documents") else movies_with_tags(src.catalogue, src.tags)
-    touched = ops.extend_documents(docs, new).checkpoint()
+    _store_documents(store, docs, new)
+    return result
+
+
+def _store_documents(store: TableStore, docs: DataFrame, new_tags: DataFrame) -> DataFrame:
+    """Store the documents with the new tags and re-index the touched ones; return all documents."""
+    touched = ops.extend_documents(docs, new_tags).checkpoint()
     others = docs.join(touched, "mid", "left_anti")
-    store.write(others.unionByName(touched.select(docs.columns)), "search_documents", cluster_by=["mid"])
+    stored = store.write(others.unionByName(touched.select(docs.columns)), "search_documents", cluster_by=["mid"])
     if store.exists("search_postings"):
         postings = store.read("search_postings").join(touched.select("mid"), "mid", "left_anti").unionByName(build_search_index(touched))
     else:
         postings = build_search_index(others).unionByName(build_search_index(touched))
     store.write(postings.select("field", "term", "mid", "tf", "len"), "search_postings", cluster_by=["field", "term", "mid"])
-    return result
+    return stored
+
+
+def refresh_search_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Add the users' new tags to the movies' search documents and to the index."""
+    src = SourceTables(spark, data_dir)
+    new = ops.new_tag_rows(src.requests("newtag"), src.user_accounts)
+    return _store_documents(TableStore.from_session(spark), movies_with_tags(src.catalogue, src.tags), new)
+
+
+def compact_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store and return the ratings with one row per user and movie."""
+    compact = ops.compact_ratings(SourceTables(spark, data_dir).ratings)
+    return TableStore.from_session(spark).write(compact, "ratings", cluster_by=["uid", "mid"])
+
+
+def rate_to_recs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Carry rate requests through to the real-time lists.
+
+    Stores what :func:`apply_rating_requests` does, the lengthened log, and the
+    lists that follow from both; returns the lists.
+    """
+    src = SourceTables(spark, data_dir)
+    store = TableStore.from_session(spark)
+    ratings = apply_rating_requests(spark, data_dir)
+    reqs = src.requests("rate_movie")
+    log = store.write(ops.append_to_log(src.app_log, reqs, ops.applied_rating_requests(reqs, src.user_accounts)), "app_log", cluster_by=["pos"])
+    events = rating_events_from_log(log).checkpoint()
+    _, _, _, fresh = refresh_user_recs(events, ratings, src.movie_recs)
+    return store.write(replace_user_recs(src.stream_recs, fresh), "stream_recs", cluster_by=["uid"])
 
 
 def register_users(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,6 +161,40 @@ SELECT c.uid, c.mid, c.score, c.ts FROM changes c
 WHERE NOT EXISTS (SELECT 1 FROM ratings r WHERE r.uid = c.uid AND r.mid = c.mid)
 """
 
+COMPACT_RATINGS_SQL = f"""
+WITH {shared_sql.LATEST_RATINGS_CTE},
+firsts AS (SELECT uid, mid, min(ts) AS ts FROM ratings_s GROUP BY uid, mid)
+SELECT l.uid, l.mid, l.score, f.ts AS "timestamp" FROM latest l JOIN firsts f USING (uid, mid)
+"""
+
+# The inner statement reads the lengthened log and the merged ratings under the tables' names.
+RATED_STREAM_LISTS_SQL = f"""
+WITH {_RATE_REQUESTS_CTE},
+merged AS ({MERGED_RATINGS_SQL}),
+lengthened AS (
+    SELECT pos, logged_at, line FROM app_log
+    UNION ALL
+    SELECT (SELECT max(pos) FROM app_log) + row_number() OVER (ORDER BY sent_at, req_id), sent_at,
+           concat('MOVIE_RATING_PREFIX:', uid, '|', mid, '|', score, '|', ts) FROM rate_reqs
+)
+SELECT uid, recs FROM (
+    WITH ratings AS (SELECT * FROM merged), app_log AS (SELECT * FROM lengthened)
+    SELECT uid, recs FROM ({REPLACED_STREAM_LISTS_SQL})
+)
+"""
+
+EXTENDED_DOCUMENTS_SQL = f"""
+WITH {shared_sql.NAMES_CTE},
+docs AS ({MOVIES_WITH_TAGS_SQL}),
+added AS (
+    SELECT r.mid, string_agg(r.tagname, '|' ORDER BY r.sent_at, r.req_id) AS added
+    FROM api_requests r JOIN names n USING (username)
+    WHERE r.endpoint = 'newtag' AND n.uid IS NOT NULL AND r.mid IS NOT NULL AND r.tagname IS NOT NULL GROUP BY r.mid
+)
+SELECT d.* REPLACE (CASE WHEN a.mid IS NULL THEN d.tags ELSE concat_ws('|', d.tags, a.added) END AS tags)
+FROM docs d LEFT JOIN added a ON a.mid = d.mid
+"""
+
 APPENDED_TAGS_SQL = f"""
 WITH {shared_sql.NAMES_CTE}
 SELECT uid, mid, tag, "timestamp" FROM tags

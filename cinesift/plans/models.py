@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinesift.operators import content, factors
-from cinesift.operators.ranking import pack_by_score, pack_recs, top_k_per_group
+from cinesift.operators.ranking import largest_request_limit, pack_by_score, pack_recs, top_k_per_group
 from cinesift.operators.similarity import approx_cosine_pairs
 from cinesift.plans import shared_sql
 from cinesift.sources.store import TableStore
@@ -116,6 +116,21 @@ def content_recs(spark: SparkSession, data_dir: str) -> DataFrame:
     return content_recommendations(SourceTables(spark, data_dir).catalogue, TableStore.from_session(spark))
 
 
+def content_recs_requests(spark: SparkSession, data_dir: str, default_n: int = 6) -> DataFrame:
+    """Each 'same' request's movies with the most similar hashed genres.
+
+    A movie's list is ranked once, however many requests ask for it. Cosines are
+    rounded to 9 decimals, so movies of equal genres tie. Columns: req_id, rank, rid, r.
+    """
+    src = SourceTables(spark, data_dir)
+    same = src.requests("same")
+    reqs = same.filter(F.col("mid").isNotNull()).select("req_id", "mid", F.coalesce("num", F.lit(default_n)).alias("n"))
+    pairs = content.sparse_cosine(content.genre_tfidf(src.catalogue), "bucket", 0.6, seeds=reqs.select("mid").distinct())
+    pairs = pairs.select("mid", "rid", F.round("sim", 9).alias("r"))
+    ranked = top_k_per_group(pairs, ["mid"], [F.col("r").desc(), F.col("rid").asc()], largest_request_limit(same, default_n))
+    return reqs.join(ranked, "mid").filter(F.col("rank") <= F.col("n")).select("req_id", F.col("rank").cast("int"), "rid", "r")
+
+
 # --- What these jobs compute, stated in SQL (DuckDB dialect) for tests. ---
 
 # Usable stored vectors: one row per (side, id), no NaN element.

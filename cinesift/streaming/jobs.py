@@ -10,13 +10,12 @@ from __future__ import annotations
 
 import time
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from cinesift.sources.store import TableStore
 from cinesift.sources.tables import SourceTables
 from cinesift.streaming.log_filter import run_log_filter
-from cinesift.streaming.recommender import PayloadCounter, final_stream_recs, start_stream_recs
+from cinesift.streaming.recommender import PayloadCounter, current_stream_recs, start_stream_recs
 
 
 def log_path(data_dir: str) -> str:
@@ -40,11 +39,14 @@ def run_stream_recs(
     max_files_per_trigger: int | None = None,
     file_glob: str | None = None,
     compact_every: int | None = None,
+    stop_after: int | None = None,
 ) -> tuple[DataFrame, tuple[int, int]]:
     """Drain the log files in the ``log_path`` folder through the streaming refresh.
 
     ``work_root`` holds the checkpoint and outputs; calling again with the
-    same folder resumes from the checkpoint. Returns the final list table and
+    same folder resumes from the checkpoint. With ``stop_after`` the stream is
+    stopped once that micro-batch number has been reached, whatever is left of
+    the log and of a batch that has begun. Returns the list table at the end and
     the (payloads, dropped) counts of this run.
     """
     counter = PayloadCounter()
@@ -61,6 +63,10 @@ def run_stream_recs(
         file_glob=file_glob,
         **({} if compact_every is None else {"compact_every": compact_every}),
     )
+    if stop_after is not None:
+        while query.isActive and (query.lastProgress is None or int(query.lastProgress.batchId) < stop_after):
+            time.sleep(0.1)
+        query.stop()
     query.awaitTermination()
     # Progress reaches listeners asynchronously (in order): wait for the report
     # of the query's last batch before reading the totals.
@@ -70,14 +76,7 @@ def run_stream_recs(
         time.sleep(0.2)
     spark.streams.removeListener(counter)
     counts = counter.totals(run_id)
-    try:
-        final = final_stream_recs(spark, starting, f"{work_root}/out")
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        # No event has ever changed a list.
-        final = starting.select("uid", "recs")
-    return final, counts
+    return current_stream_recs(spark, starting, f"{work_root}/out"), counts
 
 
 def streaming_recs(spark: SparkSession, data_dir: str) -> DataFrame:

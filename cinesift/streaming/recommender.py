@@ -131,6 +131,7 @@ class StreamRecsWriter:
         out_root: str,
         ratings: DataFrame,
         movie_recs: DataFrame,
+        edges: DataFrame,
         use: int = 20,
         k: int = 20,
         threshold: float = 0.6,
@@ -141,7 +142,7 @@ class StreamRecsWriter:
         self.out_root = out_root.rstrip("/")
         self.ratings = ratings
         self.movie_recs = movie_recs
-        self.edges = realtime.similarity_edges(movie_recs)
+        self.edges = edges
         self.use, self.k, self.threshold = use, k, threshold
 
     @property
@@ -209,11 +210,15 @@ class StreamRecsWriter:
             batch.unpersist()
 
 
-def snapshot_similar_movies(movie_recs: DataFrame, path: str) -> DataFrame:
-    """Write the similar-movie lists once at start and read them from there,
-    so every batch scores against the same table."""
-    unique_keys(movie_recs, "mid").write.parquet(path)
-    return movie_recs.sparkSession.read.parquet(path)
+def snapshot_similar_movies(movie_recs: DataFrame, path: str) -> tuple[DataFrame, DataFrame]:
+    """Write the similar-movie lists and their ``(mid, rid, sim)`` edges once at
+    start and read them from there, so every batch scores against the same
+    tables and none regroups them."""
+    read = movie_recs.sparkSession.read
+    unique_keys(movie_recs, "mid").write.parquet(f"{path}/lists")
+    lists = read.parquet(f"{path}/lists")
+    realtime.similarity_edges(lists).write.parquet(f"{path}/edges")
+    return lists, read.parquet(f"{path}/edges")
 
 
 def start_stream_recs(
@@ -233,13 +238,20 @@ def start_stream_recs(
     source_format: str = "parquet",
     file_glob: str | None = None,
     compact_every: int = COMPACT_EVERY,
+    source_options: dict[str, str] | None = None,
 ) -> StreamingQuery:
     """Start the real-time refresh over the log files in the ``log_path`` folder.
 
     ``out_root`` receives the similar-movie snapshot, the seen-event table and
     the per-batch list updates; ``checkpoint`` holds offsets and user state.
+    ``source_options`` go to the source: with ``source_format="kafka"`` they name
+    the servers and the topic (``kafka.bootstrap.servers``, ``subscribe``), and
+    ``log_path`` is not used. :func:`current_stream_recs` reads the users' lists
+    at any time while the stream runs.
     """
-    options = {} if max_files_per_trigger is None else {"maxFilesPerTrigger": str(max_files_per_trigger)}
+    options = dict(source_options or {})
+    if max_files_per_trigger is not None:
+        options["maxFilesPerTrigger"] = str(max_files_per_trigger)
     log = read_app_log_stream(spark, log_path, source_format, options, file_glob)
     parsed = parse_payload_columns(extract_rating_payloads(log))
     parsed = parsed.observe(
@@ -251,8 +263,8 @@ def start_stream_recs(
     states = events.groupBy("uid").applyInPandasWithState(
         keep_newest_events(keep), OUTPUT_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout
     )
-    snapshot = snapshot_similar_movies(movie_recs, f"{out_root.rstrip('/')}/similar_movies_snapshot/{uuid.uuid4().hex}")
-    writer = StreamRecsWriter(spark, out_root, ratings, snapshot, use, k, threshold, compact_every)
+    lists, edges = snapshot_similar_movies(movie_recs, f"{out_root.rstrip('/')}/similar_movies_snapshot/{uuid.uuid4().hex}")
+    writer = StreamRecsWriter(spark, out_root, ratings, lists, edges, use, k, threshold, compact_every)
     query = states.writeStream.foreachBatch(writer).option("checkpointLocation", checkpoint).outputMode("update")
     query = query.trigger(availableNow=True) if available_now else query.trigger(processingTime=interval)
     return query.start()
@@ -267,7 +279,8 @@ class PayloadCounter(StreamingQueryListener):
     """
 
     def __init__(self):
-        self.by_batch: dict[tuple[str, int], tuple[int, int]] = {}
+        self.sums: dict[str, tuple[int, int]] = {}
+        self.counted: dict[str, int] = {}
         self.last_batch: dict[str, int] = {}
 
     def onQueryStarted(self, event):
@@ -276,11 +289,13 @@ class PayloadCounter(StreamingQueryListener):
     def onQueryProgress(self, event):
         progress = event.progress
         run = str(progress.runId)
-        self.last_batch[run] = max(self.last_batch.get(run, -1), int(progress.batchId))
+        batch = int(progress.batchId)
         metrics = progress.observedMetrics.get("rating_payloads") if progress.observedMetrics else None
-        if metrics is not None:
-            key = (str(progress.runId), int(progress.batchId))
-            self.by_batch[key] = (int(metrics["payloads"] or 0), int(metrics["dropped"] or 0))
+        if metrics is not None and batch > self.counted.get(run, -1):
+            payloads, dropped = self.totals(run)
+            self.sums[run] = (payloads + int(metrics["payloads"] or 0), dropped + int(metrics["dropped"] or 0))
+            self.counted[run] = batch
+        self.last_batch[run] = max(self.last_batch.get(run, -1), batch)
 
     def onQueryIdle(self, event):
         pass
@@ -289,12 +304,20 @@ class PayloadCounter(StreamingQueryListener):
         pass
 
     def totals(self, run_id: str) -> tuple[int, int]:
-        rows = [v for (run, _), v in self.by_batch.items() if run == run_id]
-        return sum(p for p, _ in rows), sum(d for _, d in rows)
+        return self.sums.get(run_id, (0, 0))
 
 
-def final_stream_recs(spark: SparkSession, starting: DataFrame, out_root: str) -> DataFrame:
-    """Starting lists with each touched user's row replaced by their last update."""
-    updates = spark.read.parquet(f"{out_root.rstrip('/')}/list_updates")
+def current_stream_recs(spark: SparkSession, starting: DataFrame, out_root: str) -> DataFrame:
+    """Starting lists with each touched user's row replaced by their last update.
+
+    Every finished micro-batch counts, so this also serves readers while the
+    stream runs.
+    """
+    try:
+        updates = spark.read.parquet(f"{out_root.rstrip('/')}/list_updates")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return starting.select("uid", "recs")  # no event has changed a list yet
     latest = updates.groupBy("uid").agg(F.max_by("recs", F.struct("batch", "attempt")).alias("recs"))
     return realtime.replace_user_recs(starting, latest)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from cinesift.functions.columns import strict_double, strict_long
 from cinesift.operators.search import build_search_index
-from cinesift.plans import maintenance, realtime, refresh
+from cinesift.plans import maintenance, models, realtime, refresh
 from cinesift.sources.store import TableStore
 from cinesift.sources.tables import SourceTables
 from cinesift.streaming import jobs
@@ -63,6 +63,18 @@ def test_new_tags_reach_the_search_index(spark, small_dir):
     assert_same_rows(store.read("search_postings").collect(), build_search_index(docs).collect())
 
 
+def test_content_answers_are_the_heads_of_the_content_lists(spark, small_dir):
+    lists = {}
+    for row in models.content_recs(spark, small_dir).collect():
+        lists.setdefault(row.mid, []).append((-round(row.sim, 9), row.rid))
+    want = set()
+    for req in SourceTables(spark, small_dir).requests("same").collect():
+        head = sorted(lists.get(req.mid, []))[: 6 if req.num is None else req.num]
+        want |= {(req.req_id, rank, rid, -r) for rank, (r, rid) in enumerate(head, 1)}
+    got = models.content_recs_requests(spark, small_dir).collect()
+    assert want and len(got) == len(want) and {tuple(row) for row in got} == want
+
+
 def test_refresh_keeps_ratings_of_the_loaded_file(spark, small_dir):
     refresh.batch_refresh(spark, small_dir)
     store = TableStore.from_session(spark)

@@ -17,6 +17,7 @@ from cinesift.sources.app_log import extract_rating_payloads, rating_events_from
 from cinesift.sources.store import store_root
 from cinesift.streaming.jobs import run_stream_recs
 from cinesift.streaming.log_filter import run_log_filter
+from cinesift.streaming.recommender import OUTPUT_SCHEMA, StreamRecsWriter, current_stream_recs, snapshot_similar_movies
 from tests.conftest import assert_same_rows
 
 REC = "array<struct<rid:bigint,r:double>>"
@@ -102,6 +103,29 @@ def test_compacted_seen_events_change_nothing(spark, scratch):
     assert_same_rows(final.collect(), batch_answer(log, recs, ratings, current).collect())
 
 
+def test_a_stream_stopped_with_a_backlog_resumes(spark, scratch):
+    log = made_up_log(spark)
+    recs, ratings, current = tables(spark)
+    stage(log, f"{scratch}/log", 6)
+    args = (spark, f"{scratch}/log", ratings, recs, current, f"{scratch}/work")
+    _, (seen, _) = run_stream_recs(*args, max_files_per_trigger=1, stop_after=1)
+    assert seen < 12
+    final, _ = run_stream_recs(*args, max_files_per_trigger=1)
+    assert_same_rows(final.collect(), batch_answer(log, recs, ratings, current).collect())
+
+
+def test_a_replayed_batch_changes_nothing(spark, scratch):
+    recs, ratings, current = tables(spark)
+    writer = StreamRecsWriter(spark, f"{scratch}/out", ratings, *snapshot_similar_movies(recs, f"{scratch}/similar"))
+    assert_same_rows(current_stream_recs(spark, current, f"{scratch}/out").collect(), current.collect())
+    batch = spark.createDataFrame([(1, "new", 0, 10, 5.0, 100, 0), (1, "recent", 0, 10, 5.0, 100, 1)], OUTPUT_SCHEMA)
+    writer(batch, 0)
+    once = current_stream_recs(spark, current, f"{scratch}/out").collect()
+    assert {r.rid for row in once if row.uid == 1 for r in row.recs} == {11, 12, 13}
+    writer(batch, 0)
+    assert_same_rows(current_stream_recs(spark, current, f"{scratch}/out").collect(), once)
+
+
 def test_stream_restart_keeps_state(spark, scratch):
     log = made_up_log(spark)
     recs, ratings, current = tables(spark)
