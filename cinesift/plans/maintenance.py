@@ -51,20 +51,23 @@ def apply_tag_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     new = ops.new_tag_rows(src.requests("newtag"), src.user_accounts)
     tags = src.tags.unionByName(new.select("uid", "mid", "tag", "timestamp"))
     result = store.write(tags, "tags", cluster_by=["mid", "uid"])
-    docs = store.read("search_documents") if store.exists("search_documents") else movies_with_tags(src.catalogue, src.tags)
-    _store_documents(store, docs, new)
+    if store.exists("search_documents"):
+        _store_documents(store, store.read("search_documents"), new, store.read("search_postings") if store.exists("search_postings") else None)
+    else:
+        _store_documents(store, movies_with_tags(src.catalogue, src.tags), new)
     return result
 
 
-def _store_documents(store: TableStore, docs: DataFrame, new_tags: DataFrame) -> DataFrame:
-    """Store the documents with the new tags and re-index the touched ones; return all documents."""
+def _store_documents(store: TableStore, docs: DataFrame, new_tags: DataFrame, index: DataFrame | None = None) -> DataFrame:
+    """Store the documents with the new tags, and their index; return all documents.
+
+    Given the ``index`` of ``docs``, only the touched documents are indexed anew.
+    """
     touched = ops.extend_documents(docs, new_tags).checkpoint()
     others = docs.join(touched, "mid", "left_anti")
     stored = store.write(others.unionByName(touched.select(docs.columns)), "search_documents", cluster_by=["mid"])
-    if store.exists("search_postings"):
-        postings = store.read("search_postings").join(touched.select("mid"), "mid", "left_anti").unionByName(build_search_index(touched))
-    else:
-        postings = build_search_index(others).unionByName(build_search_index(touched))
+    untouched = build_search_index(others) if index is None else index.join(touched.select("mid"), "mid", "left_anti")
+    postings = untouched.unionByName(build_search_index(touched))
     store.write(postings.select("field", "term", "mid", "tf", "len"), "search_postings", cluster_by=["field", "term", "mid"])
     return stored
 

@@ -63,6 +63,13 @@ def test_new_tags_reach_the_search_index(spark, small_dir):
     assert_same_rows(store.read("search_postings").collect(), build_search_index(docs).collect())
 
 
+def test_refreshed_documents_replace_an_index_of_others(spark, small_dir):
+    store = TableStore.from_session(spark)
+    store.write(spark.createDataFrame([("name", "old", -1, 1, 1)], "field string, term string, mid long, tf long, len long"), "search_postings")
+    docs = maintenance.refresh_search_documents(spark, small_dir)
+    assert_same_rows(TableStore.from_session(spark).read("search_postings").collect(), build_search_index(docs).collect())
+
+
 def test_content_answers_are_the_heads_of_the_content_lists(spark, small_dir):
     lists = {}
     for row in models.content_recs(spark, small_dir).collect():
