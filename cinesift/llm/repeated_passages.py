@@ -34,6 +34,9 @@ PHRASE_WORDS = 8
 PHRASE_STEP = WINDOW_WORDS - PHRASE_WORDS + 1
 #: Text of passages in a shard, and of documents that stream through one copy of it.
 SHARD_BYTES = 1 << 21
+#: Anchors or windows whose rows are dealt into groups, and the rows in a group.
+FREQUENT_KEYS = 4096
+GROUP_ROWS = 10_000
 #: The end of a stretch that covers any text.
 WHOLE = 1 << 40
 SALT = np.uint64(0x9E3779B97F4A7C15)
@@ -63,8 +66,11 @@ def _anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for start, stop, data, bounds in text_chunks(batch.column("text")):
             owner, _, _, anchor = _windows(Words(data, bounds))
             _, one = np.unique(anchor + owner.astype(np.uint64) * SALT, return_index=True)
-            rows = pa.array(owner[one] + start)
-            yield pa.RecordBatch.from_arrays([batch.column("id").take(rows), batch.column("v").take(rows), pa.array(anchor[one].view(np.int64))], ["id", "v", "anchor"])
+            one.sort()  # texts in turn again
+            texts, counts = np.unique(owner[one], return_counts=True)
+            rows, ends = pa.array(texts + start), pa.array(np.cumsum([0, *counts]), pa.int32())
+            lists = pa.ListArray.from_arrays(ends, pa.array(anchor[one].view(np.int64)))
+            yield pa.RecordBatch.from_arrays([batch.column("id").take(rows), batch.column("v").take(rows), lists], ["id", "v", "anchors"])
 
 
 def _shared_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -202,6 +208,20 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch.column("row"), pa.array(texts, pa.string()), pa.array(counts, pa.int64()), pa.array(removed, pa.int64())], ["row", "text", "n_words", "n_removed"])
 
 
+def _join_frequent(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+    """Join ``rows`` to ``keys``, which has one row and a row count ``n`` for each key.
+
+    The most frequent keys are known to all tasks (at most ``FREQUENT_KEYS``
+    small rows). Their rows are dealt by id into groups, each of which meets a
+    copy of the key, so no task gets all rows of a common passage.
+    """
+    frequent = keys.where(F.col("n") > GROUP_ROWS).orderBy(F.desc("n")).limit(FREQUENT_KEYS).select(key, F.ceil(F.col("n") / GROUP_ROWS).alias("groups")).checkpoint()
+    groups = F.coalesce("groups", F.lit(1).cast("long"))
+    dealt = rows.join(F.broadcast(frequent), key, "left").withColumn("group", F.pmod(F.xxhash64("id"), groups)).drop("groups")
+    copied = keys.join(F.broadcast(frequent), key, "left").withColumn("group", F.explode(F.sequence(F.lit(0).cast("long"), groups - 1))).drop("groups", "n")
+    return dealt.join(copied, [key, "group"]).drop("group")
+
+
 def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Every row without repeated passages, and its ``n_words`` and ``n_removed``.
 
@@ -217,14 +237,15 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     keys = real.select("id", "v", F.crc32(F.col("text").cast("binary")).alias("crc")).distinct().checkpoint()
     firsts = keys.groupBy("v", "crc").agg(F.min("id").alias("first"))
     copies = keys.join(firsts, ["v", "crc"]).where("id > first").select("id", "v", F.array(F.lit(0), F.lit(WHOLE)).cast("array<long>").alias("edges"))
-    anchors = real.mapInArrow(_anchors, "id long, v long, anchor long").join(copies.select("id", "v"), ["id", "v"], "left_anti").checkpoint()
-    shared = anchors.groupBy("anchor").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high").select("anchor")
-    held = anchors.join(shared, "anchor").groupBy("id", "v").agg(F.collect_set("anchor").alias("anchors"))
+    anchors = real.mapInArrow(_anchors, "id long, v long, anchors array<long>").join(copies.select("id", "v"), ["id", "v"], "left_anti").checkpoint()
+    anchors = anchors.select("id", "v", F.explode("anchors").alias("anchor"))
+    shared = anchors.groupBy("anchor").agg(F.min("id").alias("low"), F.max("id").alias("high"), F.count("*").alias("n")).where("low < high").select("anchor", "n").checkpoint()
+    held = _join_frequent(anchors, shared, "anchor").groupBy("id", "v").agg(F.collect_set("anchor").alias("anchors"))
     texts = real.join(held, ["id", "v"]).dropDuplicates(["id", "v"]).checkpoint()
 
     windows = texts.mapInArrow(_shared_windows, "window long, id long, v long, place int")
-    owners = windows.groupBy("window").agg(F.min("id").alias("owner"), F.max("id").alias("high")).where("owner < high").select("window", "owner")
-    recurring = windows.join(owners, "window").select("id", "v", "owner", F.when(F.col("id") == F.col("owner"), F.col("place")).alias("place"))
+    owners = windows.groupBy("window").agg(F.min("id").alias("owner"), F.max("id").alias("high"), F.count("*").alias("n")).where("owner < high").select("window", "owner", "n").checkpoint()
+    recurring = _join_frequent(windows, owners, "window").select("id", "v", "owner", F.when(F.col("id") == F.col("owner"), F.col("place")).alias("place"))
     # One row for each document and owner; the places only matter where they are the same.
     met = recurring.groupBy("id", "v", "owner").agg(F.collect_list("place").alias("places")).checkpoint()
 
