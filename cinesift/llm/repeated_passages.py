@@ -34,7 +34,7 @@ PHRASE_WORDS = 8
 PHRASE_STEP = WINDOW_WORDS - PHRASE_WORDS + 1
 #: Text of passages in a shard, and of documents that stream through one copy of it.
 SHARD_BYTES = 1 << 21
-#: Anchors or windows whose rows are dealt into groups, and the rows in a group.
+#: Texts, anchors or windows whose rows are dealt into groups, and the rows in a group.
 FREQUENT_KEYS = 4096
 GROUP_ROWS = 10_000
 #: The end of a stretch that covers any text.
@@ -208,18 +208,18 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch.column("row"), pa.array(texts, pa.string()), pa.array(counts, pa.int64()), pa.array(removed, pa.int64())], ["row", "text", "n_words", "n_removed"])
 
 
-def _join_frequent(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+def _join_frequent(rows: DataFrame, keys: DataFrame, *key: str) -> DataFrame:
     """Join ``rows`` to ``keys``, which has one row and a row count ``n`` for each key.
 
     The most frequent keys are known to all tasks (at most ``FREQUENT_KEYS``
     small rows). Their rows are dealt by id into groups, each of which meets a
-    copy of the key, so no task gets all rows of a common passage.
+    copy of the key, so no task gets all rows of a common passage or text.
     """
-    frequent = keys.where(F.col("n") > GROUP_ROWS).orderBy(F.desc("n")).limit(FREQUENT_KEYS).select(key, F.ceil(F.col("n") / GROUP_ROWS).alias("groups")).checkpoint()
+    frequent = keys.where(F.col("n") > GROUP_ROWS).orderBy(F.desc("n")).limit(FREQUENT_KEYS).select(*key, F.ceil(F.col("n") / GROUP_ROWS).alias("groups")).checkpoint()
     groups = F.coalesce("groups", F.lit(1).cast("long"))
-    dealt = rows.join(F.broadcast(frequent), key, "left").withColumn("group", F.pmod(F.xxhash64("id"), groups)).drop("groups")
-    copied = keys.join(F.broadcast(frequent), key, "left").withColumn("group", F.explode(F.sequence(F.lit(0).cast("long"), groups - 1))).drop("groups", "n")
-    return dealt.join(copied, [key, "group"]).drop("group")
+    dealt = rows.join(F.broadcast(frequent), [*key], "left").withColumn("group", F.pmod(F.xxhash64("id"), groups)).drop("groups")
+    copied = keys.join(F.broadcast(frequent), [*key], "left").withColumn("group", F.explode(F.sequence(F.lit(0).cast("long"), groups - 1))).drop("groups", "n")
+    return dealt.join(copied, [*key, "group"]).drop("group")
 
 
 def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -235,8 +235,8 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     real = rows.where("id is not null and text is not null")
     # Of equal texts only the first is searched: all windows of the others start in it.
     keys = real.select("id", "v", F.crc32(F.col("text").cast("binary")).alias("crc")).distinct().checkpoint()
-    firsts = keys.groupBy("v", "crc").agg(F.min("id").alias("first"))
-    copies = keys.join(firsts, ["v", "crc"]).where("id > first").select("id", "v", F.array(F.lit(0), F.lit(WHOLE)).cast("array<long>").alias("edges"))
+    firsts = keys.groupBy("v", "crc").agg(F.min("id").alias("first"), F.count("*").alias("n")).where("n > 1").checkpoint()
+    copies = _join_frequent(keys, firsts, "v", "crc").where("id > first").select("id", "v", F.array(F.lit(0), F.lit(WHOLE)).cast("array<long>").alias("edges"))
     anchors = real.mapInArrow(_anchors, "id long, v long, anchors array<long>").join(copies.select("id", "v"), ["id", "v"], "left_anti").checkpoint()
     anchors = anchors.select("id", "v", F.explode("anchors").alias("anchor"))
     shared = anchors.groupBy("anchor").agg(F.min("id").alias("low"), F.max("id").alias("high"), F.count("*").alias("n")).where("low < high").select("anchor", "n").checkpoint()

@@ -170,11 +170,11 @@ def test_repeated_windows_are_cut_from_later_documents(spark):
 def test_passages_of_most_documents_are_cut_in_groups(spark, monkeypatch):
     monkeypatch.setattr(repeated_passages, "GROUP_ROWS", 3)
     shared = " ".join(f"common{i}" for i in range(60))
-    texts = [f"start{i} {shared} end{i}" for i in range(40)]
+    texts = [f"start{i} {shared} end{i}" for i in range(40)] + [f"start0 {shared} end0"] * 20
     got = {row.doc_id: row for row in repeated_passages.remove_repeated_passages(frame(spark, texts)).collect()}
     ids = sorted(got)
-    assert [got[i].n_removed for i in ids] == [0] + [60] * 39
-    assert [got[i].text.split() for i in ids[1:]] == [[f"start{i}", f"end{i}"] for i in range(1, 40)]
+    assert [got[i].n_removed for i in ids] == [0] + [60] * 39 + [62] * 20
+    assert [got[i].text.split() for i in ids[1:40]] == [[f"start{i}", f"end{i}"] for i in range(1, 40)]
 
 
 def test_training_order_is_a_permutation_that_reads_from_any_slot(spark, rank_path, tmp_path):
