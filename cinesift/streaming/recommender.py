@@ -157,18 +157,31 @@ class StreamRecsWriter:
     def compact_path(self) -> str:
         return f"{self.out_root}/seen_compacted"
 
+    def _logged(self, first: int, last: int) -> DataFrame:
+        """Events of some batches; every batch wrote its folder, so only those are listed."""
+        folders = [f"{self.seen_path}/batch={i}" for i in range(first, last + 1)]
+        return self.spark.read.option("basePath", self.seen_path).parquet(*folders).select("uid", "mid")
+
     def _snapshot(self, upto: int) -> DataFrame:
         """The deduplicated seen events of batches up to ``upto``, written once
-        (a replay may write another attempt with the same rows)."""
+        (a replay may write another attempt with the same rows) from the
+        snapshot before it and the batches since."""
+        path = f"{self.compact_path}/upto={upto}"
+
+        def stored() -> DataFrame:
+            return self.spark.read.schema("uid long, mid long, attempt string").option("basePath", path).parquet(path)
+
         try:
-            snap = self.spark.read.parquet(self.compact_path).filter(F.col("upto") == upto)
-            missing = snap.isEmpty()
-        except AnalysisException:
+            missing = stored().isEmpty()
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             missing = True
         if missing:
-            rows = self.spark.read.parquet(self.seen_path).filter(F.col("batch") <= upto).select("uid", "mid").distinct()
-            rows.write.parquet(f"{self.compact_path}/upto={upto}/attempt={uuid.uuid4().hex}")
-            snap = self.spark.read.parquet(self.compact_path).filter(F.col("upto") == upto)
+            before = upto - self.compact_every
+            rows = self._snapshot(before).unionByName(self._logged(before + 1, upto)) if before else self._logged(0, upto)
+            rows.distinct().write.parquet(f"{path}/attempt={uuid.uuid4().hex}")
+        snap = stored()
         first_attempt = snap.agg(F.min("attempt")).first()[0]
         return snap.filter(F.col("attempt") == first_attempt).select("uid", "mid")
 
@@ -176,11 +189,10 @@ class StreamRecsWriter:
         """Every logged (uid, mid) up to this batch: the compacted snapshot of
         the last whole ``compact_every`` batches plus the folders after it."""
         upto = (batch_id // self.compact_every) * self.compact_every
-        folders = self.spark.read.parquet(self.seen_path).filter(F.col("batch") <= batch_id)
         if upto == 0:
-            return folders.select("uid", "mid")
-        newer = folders.filter(F.col("batch") > upto).select("uid", "mid")
-        return self._snapshot(upto).unionByName(newer)
+            return self._logged(0, batch_id)
+        snapshot = self._snapshot(upto)
+        return snapshot if upto == batch_id else snapshot.unionByName(self._logged(upto + 1, batch_id))
 
     def _attempt(self, base: str, batch_id: int) -> str:
         return f"{base}/batch={batch_id}/attempt={uuid.uuid4().hex}"
