@@ -26,8 +26,6 @@ from tokenizers import Tokenizer
 WINDOW = 4096
 #: Tokens in a pool; with the window this bounds a task's memory.
 POOL_TOKENS = 2_000_000
-#: Distinct ids of the seed that make up its query, those with most weight.
-QUERY_TERMS = 12
 #: BM25's saturation and length weight.
 K1, B = 1.2, 0.75
 #: Words whose ids a task remembers.
@@ -93,16 +91,15 @@ class Neighbours:
         rarity = np.log1p((self.size - having + 0.5) / (having + 0.5))
         weight = rarity[term] * count * (K1 + 1) / (count + norm[owner])
         order = np.argsort(term, kind="stable")
-        self.terms, self.weight = term, weight
+        self.terms = term
         self.postings, self.scores = owner[order], weight[order]
         self.starts = np.concatenate([[0], np.cumsum(having)])
 
     def ranked(self, seed: int) -> np.ndarray:
-        """All texts that share one of the seed's weightiest terms, best first."""
-        own = slice(self.ends[seed], self.ends[seed + 1])
-        query = self.terms[own][np.argsort(-self.weight[own], kind="stable")[:QUERY_TERMS]]
+        """All texts that share a term with the seed, best first."""
+        own = self.terms[self.ends[seed] : self.ends[seed + 1]]
         total = np.zeros(self.size)
-        for term in query:
+        for term in own[self.starts[own + 1] - self.starts[own] > 1]:  # others hold the seed alone
             place = slice(self.starts[term], self.starts[term + 1])
             total[self.postings[place]] += self.scores[place]
         found = np.flatnonzero(total)

@@ -216,6 +216,24 @@ def test_packing_places_every_token_once(spark):
         assert ends.iloc[-1] & (ends.iloc[-1] - 1) == 0 and ends.iloc[-1] <= 256
 
 
+def window_mates(rows, key):
+    """The other documents in the window where a document begins."""
+    first = rows[(rows.doc_id == key) & (rows.start == 0)].sequence_id.iloc[0]
+    return set(rows[rows.sequence_id == first].doc_id) - {key}
+
+
+OWN = "river stone cloud forest window garden silver market bridge winter summer dragon castle island mirror"
+SHARED = "doctor patient hospital nurse medicine surgery clinic blood heart brain"
+OTHER = ["car road wheel engine driver truck speed fuel tire motor garage brake mile traffic", "king queen war army battle soldier sword horse crown throne knight shield fort"]
+
+
+def test_packing_searches_with_all_terms_of_the_seed(spark):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    texts = [f"{OWN} {OWN} {SHARED}", *OTHER, SHARED]
+    rows = packing.pack_documents(frame(spark, texts).coalesce(1), path, window=64).toPandas()
+    assert 3 in window_mates(rows, 0)
+
+
 def test_shards_move_rows_only_into_the_new_region(spark):
     tree = shard_tree.even_tree(16)
     docs = frame(spark, ["t"] * 6000, [*range(5998), 3, None])
