@@ -1,10 +1,15 @@
 """Packing of documents into training windows with lexically related neighbours.
 
-Documents are dealt with in pools, each with its own BM25 inverted index over
-token ids. The longest unused document of a pool seeds a window; the index
-returns its unused neighbours, which fill the window in order of relevance. The
-last one is cut where the window ends, and its rest stays in the pool, so
-windows have no padding.
+The longest unused document seeds a window. BM25 over token ids, with the
+document frequencies of the whole corpus, ranks all unused documents for it, and
+they fill the window in order of relevance. The last one is cut where the window
+ends, and its rest stays unused, so windows have no padding.
+
+The terms of all documents are a Spark table. A search takes many seeds at once:
+each task ranks its share of the documents for all of them, and the best of all
+shares are merged. The driver then fills the windows one after another. A seed
+whose list runs out before its window is full waits for the next search, so no
+window gets a document while a better one is unused.
 """
 
 from __future__ import annotations
@@ -15,17 +20,25 @@ from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain
+from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 from tokenizers import Tokenizer
 
 WINDOW = 4096
-#: Tokens in a pool; with the window this bounds a task's memory.
+#: Tokens of the documents that a task ranks at a time.
 POOL_TOKENS = 2_000_000
+#: Seeds of one search, and the ranked documents that it returns for all of them.
+SEEDS, RANKED = 16_384, 1_048_576
+#: The most frequent terms, matched by a matrix product; the others by postings.
+DENSE_TERMS = 1024
+#: Scores that a task holds at a time.
+SCORES = 4_000_000
 #: BM25's saturation and length weight.
 K1, B = 1.2, 0.75
 #: Words whose ids a task remembers.
@@ -72,139 +85,278 @@ def _tokenizer(definition: str) -> WordTokenizer:
     return WordTokenizer(definition)
 
 
-class Neighbours:
-    """A BM25 inverted index over a pool of token arrays."""
-
-    def __init__(self, texts: list[np.ndarray]):
-        terms, counts, owners = [], [], []
-        for i, ids in enumerate(texts):
-            term, count = np.unique(ids, return_counts=True)
-            terms.append(term)
-            counts.append(count)
-            owners.append(np.full(len(term), i, dtype=np.int32))
-        self.size = len(texts)
-        self.ends = np.cumsum([0, *map(len, terms)])
-        lengths = np.array([len(ids) for ids in texts], dtype=float)
-        term, count, owner = (np.concatenate(x) for x in (terms, counts, owners))
-        norm = K1 * (1 - B + B * lengths / max(lengths.mean(), 1.0))
-        having = np.bincount(term)
-        rarity = np.log1p((self.size - having + 0.5) / (having + 0.5))
-        weight = rarity[term] * count * (K1 + 1) / (count + norm[owner])
-        order = np.argsort(term, kind="stable")
-        self.terms = term
-        self.postings, self.scores = owner[order], weight[order]
-        self.starts = np.concatenate([[0], np.cumsum(having)])
-
-    def ranked(self, seed: int) -> np.ndarray:
-        """All texts that share a term with the seed, best first."""
-        own = self.terms[self.ends[seed] : self.ends[seed + 1]]
-        total = np.zeros(self.size)
-        for term in own[self.starts[own + 1] - self.starts[own] > 1]:  # others hold the seed alone
-            place = slice(self.starts[term], self.starts[term + 1])
-            total[self.postings[place]] += self.scores[place]
-        found = np.flatnonzero(total)
-        return found[np.argsort(-total[found], kind="stable")]
-
-
-def fill_windows(texts: list[np.ndarray], window: int) -> Iterator[list[tuple[int, int, int]]]:
-    """Windows as lists of (text, start, length); every id lies in one piece.
-
-    All windows are full, except perhaps the last.
-    """
-    start, size = [0] * len(texts), [len(ids) for ids in texts]
-    for i, length in enumerate(size):  # what fills a window alone needs no neighbour
-        while length - start[i] >= window:
-            yield [(i, start[i], window)]
-            start[i] += window
-    left = {i for i in range(len(texts)) if size[i] > start[i]}
-    index = Neighbours(texts) if len(left) > 1 else None
-    by_size = sorted(left, key=lambda i: (start[i] - size[i], i))
-    at = 0
-    pieces: list[tuple[int, int, int]] = []
-    room = window
-    while left:
-        while by_size[at] not in left:
-            at += 1
-        seed = by_size[at]
-        for i in [seed, *(index.ranked(seed).tolist() if index else [])]:
-            if i not in left:
-                continue
-            take = min(room, size[i] - start[i])
-            pieces.append((i, start[i], take))
-            start[i] += take
-            room -= take
-            if start[i] == size[i]:
-                left.discard(i)
-            if not room:
-                yield pieces
-                pieces, room = [], window
-                break
-    if pieces:
-        yield pieces
-
+def _tokenize(definition, end_id: int, kind: pa.DataType):
+    """Number each document by partition and place; give its ids, and its terms with their counts."""
 
-def _pack(definition, end_id: int, window: int, pool_tokens: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = _tokenizer(definition.value)
-        sequence = TaskContext.get().partitionId() << 40
-        # Of each pooled text: id, ids of what is not packed yet, their start, all ids.
-        pool: list[tuple[object, np.ndarray, int, int]] = []
-        held = 0
-
-        def pack(last: bool) -> pa.RecordBatch:
-            nonlocal pool, sequence
-            out, rest = [], []
-            for pieces in fill_windows([x[1] for x in pool], window):
-                room = sum(x[2] for x in pieces)
-                if room < window and not last:
-                    rest = [(pool[i][0], pool[i][1][a : a + n], pool[i][2] + a, pool[i][3]) for i, a, n in pieces]
-                    break
-                # The end of a partition goes into windows of a power of two, which need no padding.
-                sizes = [window] if room == window else [1 << b for b in reversed(range(room.bit_length())) if room >> b & 1]
-                offset = 0
-                for i, a, n in pieces:
-                    while n:
-                        take = min(n, sizes[0] - offset)
-                        ids = pool[i][1][a : a + take]
-                        out.append((pool[i][0], pool[i][2] + a, take, zlib.crc32(ids.tobytes()), pool[i][3], sequence, offset))
-                        a, n, offset = a + take, n - take, offset + take
-                        if offset == sizes[0]:
-                            sizes, offset, sequence = sizes[1:], 0, sequence + 1
-            pool = rest
-            columns = list(zip(*out)) or [[]] * 7
-            return pa.RecordBatch.from_arrays([pa.array(columns[0], kind), *(pa.array(x, pa.int64()) for x in columns[1:])], names)
-
-        names = ["id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"]
-        kind = None
+        row = TaskContext.get().partitionId() << 40
         for batch in batches:
-            kind = batch.column(0).type
             for at in range(0, batch.num_rows, 256):
                 part = batch.slice(at, 256)
-                texts = [text or "" for text in part.column(1).to_pylist()]
-                for key, ids in zip(part.column(0).to_pylist(), coder.encode_batch(texts)):
-                    ids = np.append(ids, np.uint32(end_id)).astype("<u4")
-                    pool.append((key, ids, 0, len(ids)))
-                    held += len(ids)
-                if held >= pool_tokens:
-                    yield pack(last=False)
-                    held = sum(len(x[1]) for x in pool)
-        if pool:
-            yield pack(last=True)
+                found = coder.encode_batch([text or "" for text in part.column(1).to_pylist()])
+                found = [np.append(ids, np.uint32(end_id)).astype("<u4") for ids in found]
+                terms = [np.unique(ids, return_counts=True) for ids in found]
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        pa.array(range(row, row + len(found)), pa.int64()),
+                        part.column(0).cast(kind),
+                        pa.array([len(ids) for ids in found], pa.int64()),
+                        pa.array([ids.tobytes() for ids in found], pa.binary()),
+                        pa.array([term.astype("<u4").tobytes() for term, _ in terms], pa.binary()),
+                        pa.array([count.astype("<u4").tobytes() for _, count in terms], pa.binary()),
+                    ],
+                    ["row", "id", "size", "ids", "terms", "counts"],
+                )
+                row += len(found)
+
+    return run
+
+
+def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """In how many of a task's documents each term is."""
+    having = np.zeros(0, dtype=np.int64)
+    for batch in batches:
+        found = np.bincount(_joined(batch.column(0)))
+        if len(found) > len(having):
+            having, found = found, having
+        having[: len(found)] += found
+    held = np.flatnonzero(having)
+    yield pa.RecordBatch.from_arrays([pa.array(held, pa.int64()), pa.array(having[held], pa.int64())], ["term", "having"])
+
+
+def _joined(column: pa.Array) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), dtype="<u4")
+
+
+def _lengths(column: pa.Array) -> np.ndarray:
+    """Of arrays of 4-byte numbers."""
+    return np.array([len(x) // 4 for x in column.to_pylist()], dtype=np.int64)
+
+
+class Seeds:
+    """The terms of many seeds, ready to be matched with documents."""
+
+    def __init__(self, owner: np.ndarray, term: np.ndarray, size: int, having: np.ndarray):
+        self.size, self.having = size, having
+        common = np.argsort(-having, kind="stable")[:DENSE_TERMS]
+        self.column = np.full(len(having), -1)
+        self.column[common] = np.arange(len(common))
+        useful = having[term] > 1  # others hold the seed alone
+        owner, term = owner[useful], term[useful]
+        dense = self.column[term] >= 0
+        self.dense = np.zeros((size, len(common)), dtype=bool)
+        self.dense[owner[dense], self.column[term[dense]]] = True
+        order = np.lexsort((owner[~dense], term[~dense]))
+        self.owner = owner[~dense][order]
+        self.starts = np.concatenate([[0], np.cumsum(np.bincount(term[~dense], minlength=len(having)))])
+
+    def scores(self, doc: np.ndarray, term: np.ndarray, weight: np.ndarray, size: int) -> np.ndarray:
+        """The relevance of ``size`` documents to every seed."""
+        dense = self.column[term] >= 0
+        weights = np.zeros((self.dense.shape[1], size), dtype=np.float32)
+        weights[self.column[term[dense]], doc[dense]] = weight[dense]
+        out = np.empty((self.size, size), dtype=np.float32)
+        for at in range(0, self.size, 2048):
+            np.matmul(self.dense[at : at + 2048].astype(np.float32), weights, out=out[at : at + 2048])
+        doc, term, weight = doc[~dense], term[~dense], weight[~dense]
+        held = self.starts[term + 1] - self.starts[term]
+        place = np.arange(held.sum()) + np.repeat(self.starts[term] - np.cumsum(held) + held, held)
+        np.add.at(out.reshape(-1), self.owner[place] * size + np.repeat(doc, held), np.repeat(weight, held))
+        return out
+
+
+def _best(seed: np.ndarray, doc: np.ndarray, score: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The ``depth`` best documents of each seed, best first; of equal ones those that come first."""
+    order = np.lexsort((doc, -score, seed))
+    seed = seed[order]
+    first = np.searchsorted(seed, seed)
+    keep = np.arange(len(seed)) - first < depth
+    return seed[keep], doc[order][keep], score[order][keep]
+
+
+def _rank(shared, pool_tokens: int):
+    """The best unused documents of a task for each seed, as arrays for groups of 256 seeds."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seeds, unused, offsets, total, mean, depth = shared.value
+        having = seeds.having
+        rarity = np.log1p((total - having + 0.5) / (having + 0.5))
+        floor = np.full(seeds.size, -1, dtype=np.float32)
+        best = (np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.float32))
+        fresh, waiting = [], 0
+        most = max(1, SCORES // seeds.size)
+        for batch in batches:
+            row, size = batch.column(0).to_numpy(), batch.column(1).to_numpy()
+            number = offsets[row >> 40] + (row & ((1 << 40) - 1))
+            left = np.flatnonzero(unused[number])
+            while len(left):
+                fit = max(1, int(np.searchsorted(np.cumsum(size[left]), pool_tokens)))
+                now, left = left[: min(most, fit)], left[min(most, fit) :]
+                part = batch.take(pa.array(now))
+                held = _lengths(part.column(2))
+                doc, term, count = np.repeat(np.arange(len(now)), held), _joined(part.column(2)), _joined(part.column(3))
+                norm = K1 * (1 - B + B * size[now] / mean)
+                weight = (rarity[term] * count * (K1 + 1) / (count + norm[doc])).astype(np.float32)
+                scores = seeds.scores(doc, term, weight, len(now))
+                place = np.flatnonzero(scores > floor[:, None])
+                fresh.append((place // len(now), number[now][place % len(now)], scores.reshape(-1)[place]))
+                waiting += len(place)
+                if waiting > SCORES // 2:
+                    best = _best(*map(np.concatenate, zip(best, *fresh)), depth)
+                    fresh, waiting = [], 0
+                    ends = np.cumsum(np.bincount(best[0], minlength=seeds.size))
+                    full = np.diff(ends, prepend=0) == depth
+                    floor[full] = best[2][ends[full] - 1]
+        best = _best(*map(np.concatenate, zip(best, *fresh)), depth) if fresh else best
+        ends = np.searchsorted(best[0], np.arange(0, seeds.size + 256, 256))
+        parts = [[x[a:b].astype(kind).tobytes() for a, b in zip(ends, ends[1:])] for x, kind in zip(best, ("<i8", "<i8", "<f4"))]
+        yield pa.RecordBatch.from_arrays([pa.array(range(len(ends) - 1), pa.int64()), *(pa.array(x, pa.binary()) for x in parts)], ["part", "seed", "doc", "score"])
 
     return run
 
 
+def _merge(depth: int):
+    def run(group: pa.Table) -> pa.Table:
+        seed, doc, score = (np.frombuffer(b"".join(group[name].to_pylist()), dtype=kind) for name, kind in (("seed", "<i8"), ("doc", "<i8"), ("score", "<f4")))
+        seed, doc, _ = _best(seed, doc, score, depth)
+        return pa.table({"seed": pa.array([seed.tobytes()], pa.binary()), "doc": pa.array([doc.tobytes()], pa.binary())})
+
+    return run
+
+
+class Windows:
+    """Fills windows; every token of the documents lies in one piece."""
+
+    def __init__(self, size: np.ndarray, window: int):
+        self.size, self.start, self.window = size, np.zeros_like(size), window
+        self.sequence = 0
+        self.pieces: list[np.ndarray] = []  # columns: document, start, length, sequence, offset
+        whole = size // window  # what fills a window alone needs no neighbour
+        doc = np.repeat(np.arange(len(size)), whole)
+        start = (np.arange(len(doc)) - np.repeat(np.cumsum(whole) - whole, whole)) * window
+        self.pieces.append(np.stack([doc, start, np.full_like(doc, window), np.arange(len(doc)), np.zeros_like(doc)], axis=1))
+        self.sequence = len(doc)
+        self.start += whole * window
+
+    def unused(self) -> np.ndarray:
+        return self.start < self.size
+
+    def longest(self, count: int) -> np.ndarray:
+        """The documents with most unused tokens, longest first."""
+        left = np.flatnonzero(self.unused())
+        return left[np.argsort(self.start[left] - self.size[left], kind="stable")[:count]]
+
+    def fill(self, seed: int, ranked: np.ndarray, last: bool) -> bool:
+        """Fill a window with a seed and its neighbours; if they are too few, only when they are the ``last``."""
+        room, taken = self.window, []
+        for doc in chain([seed], ranked.tolist()):
+            left = int(self.size[doc] - self.start[doc])
+            if not left or taken and doc == seed:
+                continue
+            taken.append((doc, int(self.start[doc]), min(left, room)))
+            room -= taken[-1][2]
+            if not room:
+                break
+        if room and not last:
+            return False
+        # The last tokens go into windows of a power of two, which need no padding.
+        used = self.window - room
+        sizes = [1 << b for b in reversed(range(used.bit_length())) if used >> b & 1] if room else [used]
+        offset, out = 0, []
+        for doc, start, length in taken:
+            self.start[doc] += length
+            while length:
+                take = min(length, sizes[0] - offset)
+                out.append((doc, start, take, self.sequence, offset))
+                start, length, offset = start + take, length - take, offset + take
+                if offset == sizes[0]:
+                    sizes, offset, self.sequence = sizes[1:], 0, self.sequence + 1
+        self.pieces.append(np.array(out, dtype=np.int64))
+        return True
+
+
+def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The pieces of each document, with the checksum of their ids."""
+    for batch in batches:
+        keys, sizes, texts, places = (batch.column(i) for i in range(4))
+        places = [np.frombuffer(x, dtype="<i8").reshape(-1, 4) for x in places.to_pylist()]
+        owner = np.repeat(np.arange(batch.num_rows), [len(x) for x in places])
+        start, length, sequence, offset = np.concatenate([*places, np.zeros((0, 4), np.int64)]).T
+        sums = [zlib.crc32(memoryview(text)[4 * a : 4 * (a + n)]) for text, x in zip(texts.to_pylist(), places) for a, n in x[:, :2].tolist()]
+        owner = pa.array(owner, pa.int64())
+        yield pa.RecordBatch.from_arrays(
+            [keys.take(owner), pa.array(start), pa.array(length), pa.array(sums, pa.int64()), sizes.take(owner), pa.array(sequence), pa.array(offset)],
+            ["id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"],
+        )
+
+
+def _fill_windows(docs: DataFrame, window: int, pool_tokens: int) -> tuple[np.ndarray, np.ndarray]:
+    """Row numbers of all documents, and the pieces that fill the windows."""
+    spark = docs.sparkSession
+    known = docs.select("row", "size").toArrow()
+    row, size = (known[name].to_numpy() for name in ("row", "size"))
+    order = np.argsort(row)
+    row, size = row[order], size[order]
+    windows = Windows(size, window)
+    if not len(row):
+        return row, windows.pieces[0]
+    offsets = np.searchsorted(row, np.arange((row[-1] >> 40) + 1) << 40)
+    counted = docs.select("terms").mapInArrow(_count_terms, "term long, having long").groupBy("term").agg(F.sum("having").alias("having")).toArrow()
+    having = np.zeros(counted["term"].to_numpy().max() + 1, dtype=np.int64)
+    having[counted["term"].to_numpy()] = counted["having"].to_numpy()
+    count, listed = SEEDS, RANKED
+    while (unused := windows.unused()).any():
+        # About as many seeds as there are windows to fill; fewer seeds get longer lists.
+        count = min(count, int((size - windows.start).sum()) // window + 1)
+        chosen = windows.longest(count)
+        depth = max(1, listed // len(chosen))
+        wanted = spark.createDataFrame(pa.table({"row": row[chosen]}))
+        texts = docs.select("row", "terms").join(F.broadcast(wanted), "row", "left_semi").toArrow().combine_chunks()
+        place = np.argsort(row[chosen])[np.searchsorted(np.sort(row[chosen]), texts["row"].to_numpy())]
+        terms = texts["terms"].combine_chunks()
+        seeds = Seeds(np.repeat(place, _lengths(terms)), _joined(terms), len(chosen), having)
+        shared = spark.sparkContext.broadcast((seeds, unused, offsets, len(row), size.mean(), depth))
+        ranked = docs.select("row", "size", "terms", "counts").mapInArrow(_rank(shared, pool_tokens), "part long, seed binary, doc binary, score binary")
+        found = ranked.groupBy("part").applyInArrow(_merge(depth), "seed binary, doc binary").toArrow()
+        shared.destroy()
+        seed, doc = (np.frombuffer(b"".join(found[name].to_pylist()), dtype="<i8") for name in ("seed", "doc"))
+        order = np.argsort(seed, kind="stable")
+        ends = np.searchsorted(seed[order], np.arange(len(chosen) + 1))
+        doc, whole = doc[order], depth >= unused.sum()
+        filled = sum(windows.fill(s, doc[a:b], whole) for s, a, b in zip(chosen.tolist(), ends, ends[1:]) if windows.start[s] < size[s])
+        listed *= 1 if filled else 2
+        count = max(1, len(chosen) // 4) if 4 * filled < len(chosen) else min(SEEDS, 2 * len(chosen))
+    return row, np.concatenate(windows.pieces)
+
+
 def pack_documents(docs: DataFrame, tokenizer_path: str, end_id: int = 2, id_col: str = "doc_id", text_col: str = "text", window: int = WINDOW, pool_tokens: int = POOL_TOKENS) -> DataFrame:
     """Every document's place in the training windows, one row per piece.
 
     Columns: ``<id_col>, start, length, ids_crc32, doc_tokens, sequence_id,
     offset``. A document is its token ids and ``end_id``; a null or empty text is
-    that id alone. Each input partition is packed by itself, pool after pool; only
-    its last tokens make windows shorter than ``window``, each a power of two
-    long. Repeated rows are packed as often as they occur.
+    that id alone. Only the last tokens of the corpus make windows shorter than
+    ``window``, each a power of two long. Repeated rows are packed as often as
+    they occur. Token ids are written to a new folder in the checkpoint folder;
+    the driver holds a few numbers per document, but no text.
     """
+    spark = docs.sparkSession
     with open(tokenizer_path, encoding="utf-8") as file:
-        definition = docs.sparkSession.sparkContext.broadcast(file.read())
+        definition = spark.sparkContext.broadcast(file.read())
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    schema = f"id {rows.schema['id'].dataType.simpleString()}, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
-    return rows.mapInArrow(_pack(definition, end_id, window, pool_tokens), schema).withColumnRenamed("id", id_col)
+    kind = rows.schema["id"].dataType
+    folder = f"{spark.sparkContext.getCheckpointDir()}/packing-{uuid4().hex}"
+    schema = f"row long, id {kind.simpleString()}, size long, ids binary, terms binary, counts binary"
+    rows.mapInArrow(_tokenize(definition, end_id, to_arrow_type(kind)), schema).write.parquet(f"{folder}/tokens")
+    tokens = spark.read.schema(schema).parquet(f"{folder}/tokens")
+    row, pieces = _fill_windows(tokens, window, pool_tokens)
+    pieces = pieces[np.argsort(pieces[:, 0], kind="stable")]
+    ends = np.searchsorted(pieces[:, 0], np.arange(len(row) + 1))
+    data = np.ascontiguousarray(pieces[:, 1:], dtype="<i8")
+    for at in range(0, max(1, len(row)), 1_000_000):
+        part = range(at, min(at + 1_000_000, len(row)))
+        placed = pa.table({"row": pa.array(row[at : part.stop], pa.int64()), "places": pa.array([data[ends[i] : ends[i + 1]].tobytes() for i in part], pa.binary())})
+        spark.createDataFrame(placed, "row long, places binary").write.mode("append").parquet(f"{folder}/places")
+    places = spark.read.schema("row long, places binary").parquet(f"{folder}/places")
+    schema = f"id {kind.simpleString()}, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
+    return tokens.join(places, "row").select("id", "size", "ids", "places").mapInArrow(_cut, schema).withColumnRenamed("id", id_col)

@@ -234,6 +234,17 @@ def test_packing_searches_with_all_terms_of_the_seed(spark):
     assert 3 in window_mates(rows, 0)
 
 
+def test_packing_finds_neighbours_in_other_partitions(spark, monkeypatch):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    texts = [f"{OWN} {OWN} {SHARED}", *OTHER, *OTHER, SHARED]
+    docs = frame(spark, texts).repartitionByRange(5, "doc_id")
+    rows = packing.pack_documents(docs, path, window=64).toPandas()
+    assert 5 in window_mates(rows, 0)
+    monkeypatch.setattr(packing, "RANKED", 3)  # lists that run out are searched again
+    again = packing.pack_documents(docs, path, window=64).toPandas()
+    assert 5 in window_mates(again, 0) and again.length.sum() == rows.length.sum()
+
+
 def test_shards_move_rows_only_into_the_new_region(spark):
     tree = shard_tree.even_tree(16)
     docs = frame(spark, ["t"] * 6000, [*range(5998), 3, None])
