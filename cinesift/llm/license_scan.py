@@ -40,7 +40,8 @@ def find_licenses(docs: DataFrame, licenses: DataFrame | None = None, id_col: st
     share a canonical text, the first by name counts. Null and empty texts match
     nothing. Equal rows get equal results; no row is dropped.
     """
-    if licenses is None:
+    built_in = licenses is None
+    if built_in:
         licenses = docs.sparkSession.createDataFrame(list(LICENSE_TEXTS), "license string, text string")
     known = (
         licenses.select("license", F.array_join(canonical_lines(F.col("text")), " ").alias("form"))
@@ -48,6 +49,7 @@ def find_licenses(docs: DataFrame, licenses: DataFrame | None = None, id_col: st
         .groupBy(_digest(F.col("form")).alias("digest"))
         .agg(F.min("license").alias("license"))
     )
+    known = F.broadcast(known) if built_in else known
     rows = docs.select(F.col(id_col).alias("id"), F.monotonically_increasing_id().alias("row"), canonical_lines(F.col(text_col)).alias("lines"))
     # The whole text comes first, then every line, each as a digest.
     units = rows.select(

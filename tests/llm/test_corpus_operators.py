@@ -81,6 +81,17 @@ def test_licenses_survive_case_marks_spelling_and_holders(spark):
     assert len(got) == len(texts) and all(got[i] == (None, []) for i in range(4, len(texts)))
 
 
+def test_whole_licenses_are_found_with_and_without_titles(spark):
+    folder = os.path.join(os.path.dirname(license_scan.__file__), "licenses")
+    names = ["Apache-2.0", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "MPL-2.0"]
+    texts = [open(os.path.join(folder, f"{name}.txt"), encoding="utf-8").read() for name in names]
+    texts.append(texts[0][texts[0].index("TERMS AND") : texts[0].index("APPENDIX")])
+    short = {name: text for name, text in reversed(LICENSE_TEXTS) if name in ("BSD-3-Clause", "ISC") and text.startswith(("Redistribution and use", "Permission"))}
+    texts += [f"{title}\n\nCopyright (c) 2020, A. Person\n\n{short[name]}" for name, title in (("BSD-3-Clause", "BSD 3-Clause License"), ("ISC", "ISC License"))]
+    got = {r.doc_id: r.license for r in license_scan.find_licenses(frame(spark, texts)).collect()}
+    assert [got[i] for i in range(len(texts))] == [*names, "Apache-2.0", "BSD-3-Clause", "ISC"]
+
+
 @pytest.fixture(scope="module")
 def rank_path():
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
