@@ -15,12 +15,18 @@ from pyspark.sql import functions as F
 
 from cinesift.llm.license_texts import EQUAL_SPELLINGS, LICENSE_TEXTS
 
-_HOLDER_LINES = r"(?m)^[ \t]*(?:(?:copyright|\(c\)|©)[ \t][^\n]*(?:\d{4}|all rights reserved)[^\n]*|all rights reserved[^\n]{0,3})$"
+#: Lines that name a holder. After a bare "(c)", which also numbers clauses, all words must look like a name's.
+_NAME = r"(?:[\p{Lu}\p{N}<\[{&][^ \t\n]*|of|the|and|for|de|van|von)"
+_HOLDER_LINES = (
+    r"(?m)^[ \t]*(?:(?i:(?:copyright|\(c\)|©)[ \t][^\n]*(?:\d{4}|all rights reserved)[^\n]*|all rights reserved[^\n]{0,3}"
+    r"|(?:copyright[ \t]*(?:\(c\)|©)|©|copyright[ \t]+[<\[{])[^\n]*)"
+    rf"|(?i:\(c\))(?:[ \t]+{_NAME})+[ \t]*)$"
+)
 
 
 def canonical_lines(text: Column) -> Column:
     """The canonical lines of a text, without empty ones (null: none)."""
-    form = F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), _HOLDER_LINES, "")
+    form = F.lower(F.regexp_replace(F.coalesce(text, F.lit("")), _HOLDER_LINES, ""))
     form = F.regexp_replace(form, r"[^\p{L}\p{N}\n]+", " ")
     form = reduce(lambda out, pair: F.replace(out, F.lit(pair[0]), F.lit(pair[1])), EQUAL_SPELLINGS, form)
     return F.filter(F.transform(F.split(form, "\n"), lambda line: F.trim(line)), lambda line: line != "")

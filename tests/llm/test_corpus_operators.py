@@ -92,6 +92,14 @@ def test_whole_licenses_are_found_with_and_without_titles(spark):
     assert [got[i] for i in range(len(texts))] == [*names, "Apache-2.0", "BSD-3-Clause", "ISC"]
 
 
+def test_copyright_lines_need_no_year(spark):
+    mit = LICENSE_TEXTS[0][1]
+    holders = ["Copyright (c) Microsoft Corporation.", "Copyright (c) The Regents of the University of California.", "Copyright (c) <year> <copyright holders>", "(c) A. Person", "© A. Person"]
+    texts = [*(f"{line}\n\n{mit}" for line in holders), f"(c) You must keep this clause\n{mit}"]
+    got = {r.doc_id: r.license for r in license_scan.find_licenses(frame(spark, texts)).collect()}
+    assert [got[i] for i in range(len(texts))] == ["MIT"] * len(holders) + [None]
+
+
 @pytest.fixture(scope="module")
 def rank_path():
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
