@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from functools import cached_property
+from functools import cached_property, lru_cache
 
 import numpy as np
 
@@ -25,6 +25,12 @@ _STARTS = np.ones(256, dtype=bool)
 _STARTS[0x80:0xC0] = False  # later bytes of a UTF-8 character
 
 
+@lru_cache(maxsize=1)
+def _letter_kinds() -> np.ndarray:
+    """For every code point: 0, 1 for a letter, 2 for a capital."""
+    return np.array([c.isalpha() + (c.isalpha() and c.isupper()) for c in map(chr, range(0x110000))], dtype=np.uint8)
+
+
 class Measures:
     """Measures of a run of texts, each computed when first asked for.
 
@@ -71,6 +77,7 @@ class Measures:
 
     @cached_property
     def n_capitals(self) -> np.ndarray:
+        """ASCII capitals."""
         return self._count(_CAPITALS)
 
     @cached_property
@@ -78,6 +85,31 @@ class Measures:
         """Lower-case ASCII letters."""
         return self._count(_SMALL)
 
+    @cached_property
+    def _kinds(self) -> np.ndarray:
+        """The letter kind of the character that starts at each byte."""
+        kinds = (_CAPITALS * np.uint8(2) + _SMALL)[self.data]
+        at = np.flatnonzero(self.data >= 0xC0)
+        if len(at):
+            lead = self.data[at].astype(np.int64)
+            more = 1 + (lead >= 0xE0) + (lead >= 0xF0)
+            code = lead & (0x3F >> more)
+            for step in (1, 2, 3):
+                has = more >= step
+                code[has] = code[has] << 6 | self.data[at[has] + step] & 0x3F
+            kinds[at] = _letter_kinds()[code]
+        return kinds
+
+    @cached_property
+    def n_letters(self) -> np.ndarray:
+        """Letters of any script."""
+        return self.words.bytes_per_text(self._kinds > 0)
+
+    @cached_property
+    def n_upper(self) -> np.ndarray:
+        """Capitals of any script."""
+        return self.words.bytes_per_text(self._kinds == 2)
+
     @cached_property
     def n_digits(self) -> np.ndarray:
         return self._count(_DIGITS)

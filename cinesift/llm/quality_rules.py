@@ -39,7 +39,7 @@ BASE_RULES = (
 #: Rules against markup, tables, shouting and stuck text.
 FORM_RULES = (
     Rule("over one symbol in five words", lambda m: 5 * m.n_symbols > m.n_words),
-    Rule("over half of the letters are capitals", lambda m: 2 * m.n_capitals > m.n_capitals + m.n_small),
+    Rule("over half of the letters are capitals", lambda m: 2 * m.n_upper > m.n_letters),
     Rule("over one rare mark in two words", lambda m: 2 * m.n_marks > m.n_words),
     Rule("over half of the lines repeat", lambda m: 2 * m.n_dup_lines > m.n_lines),
     Rule("over a fifth of the words stutter", lambda m: 5 * m.n_stutters > m.n_words),

@@ -155,6 +155,13 @@ def test_rules_report_exact_measures_in_any_order(spark):
     assert {r.doc_id for r in got if r.kept} == {len(ODD), len(ODD) + 2}
 
 
+def test_capitals_are_compared_with_letters_of_all_scripts(spark):
+    draw = random.Random(5)
+    russian = " ".join("".join(draw.choice("абвгдежзиклмн") for _ in range(6)) for _ in range(80))  # made up for the test
+    texts = [f"{russian} API", russian.upper(), f"{russian} 🙂 日本語 API"]
+    assert {r.doc_id: r.kept for r in quality_rules.apply_rules(frame(spark, texts)).collect()} == {0: True, 1: False, 2: True}
+
+
 def test_top_scores_match_all_products(spark):
     draw = np.random.default_rng(3)
     rows = [(i, draw.integers(-3, 4, 5).tolist()) for i in range(3000)] + [(None, [1] * 5), (7000, None), (7001, [2, 2]), (7100, [1 << 40] * 5)]
