@@ -7,7 +7,21 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinesift.llm import byte_bpe, license_scan, near_duplicates, packing, quality_model, quality_rules, repeated_passages, shard_tree, top_search, training_order
+from cinesift.llm import (
+    byte_bpe,
+    collocations,
+    filter_audit,
+    fingerprint_links,
+    license_scan,
+    near_duplicates,
+    packing,
+    quality_model,
+    quality_rules,
+    repeated_passages,
+    shard_tree,
+    top_search,
+    training_order,
+)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -106,3 +120,19 @@ def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     kept = repeated_passages.remove_repeated_passages(read_table(spark, data_dir, "documents"))
     words = F.array_join(F.array_remove(F.split(F.coalesce("text", F.lit("")), r"[\x20\x09-\x0D]+"), ""), " ")
     return kept.select("doc_id", "n_words", "n_removed", F.sha2(words, 256).alias("kept_sha256"))
+
+
+def fingerprint_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's SimHash fingerprint and the smallest id that links of 4 bits or fewer lead to."""
+    return fingerprint_links.fingerprint_classes(read_table(spark, data_dir, "documents"))
+
+
+def language_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2000 strongest phrases of two to five words."""
+    return collocations.collocations(read_table(spark, data_dir, "documents")).withColumnRenamed("part", "lang")
+
+
+def filter_order_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five text filters remove from each language, step by step, in all 120 orders."""
+    counts = filter_audit.count_failures(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
+    return filter_audit.audit_orders(counts)
