@@ -92,6 +92,17 @@ def _apart(a: str, b: str) -> Column:
     return F.bit_count(F.col(a).bitwiseXOR(F.col(b)))
 
 
+def _meetings(near: DataFrame, own: Column, every: Column) -> DataFrame:
+    """Pairs of a stray and another member of its bucket.
+
+    In a bucket of several blocks, a stray stands in its own line in every
+    column, and the others stand in every line in their own column.
+    """
+    strays = near.where("stray").select("key", own.alias("line"), every.alias("column"), F.col("fingerprint").alias("a"), F.col("component").alias("from"))
+    others = near.select("key", every.alias("line"), own.alias("column"), F.col("fingerprint").alias("b"), F.col("component").alias("to"))
+    return strays.join(others, ["key", "line", "column"]).drop("key", "line", "column")
+
+
 def fingerprint_components(marks: DataFrame, max_distance: int = MAX_DISTANCE, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """Connected components of fingerprints at most ``max_distance`` bits apart.
 
@@ -102,8 +113,8 @@ def fingerprint_components(marks: DataFrame, max_distance: int = MAX_DISTANCE, b
     In each bucket of equal keys all fingerprints are first compared with one of
     them, the one with most copies. That joins most of a crowd of edited copies
     at linear cost. Fingerprints of a bucket that are then still in another
-    component than this centre meet the whole bucket, in blocks of bounded size,
-    so no link between components is missed and no pair within one is written.
+    component than this centre meet the rest of the bucket, in blocks of bounded
+    size, so no link between components is missed and no pair within one is written.
     """
     centre = F.max(F.struct("copies", "fingerprint", "component")).alias("centre")
     keyed = lambda rows: rows.withColumn("key", F.explode(segment_variants(F.col("fingerprint"), max_distance)))
@@ -119,16 +130,16 @@ def fingerprint_components(marks: DataFrame, max_distance: int = MAX_DISTANCE, b
     keys = keyed(placed)
     mixed = (
         keys.groupBy("key")
-        .agg(centre, F.ceil(F.count("*") / block_rows).alias("blocks"), F.min("component").alias("low"), F.max("component").alias("high"))
-        .where("low < high")
-        .select("key", "blocks", F.col("centre.component").alias("main"))
+        .agg(centre, F.count("*").alias("members"), F.min("component").alias("low"), F.max("component").alias("high"))
+        .where("members > 2 and low < high")
+        .select("key", "centre", F.ceil(F.col("members") / block_rows).alias("blocks"))
+    )
+    near = keys.select("key", "fingerprint", "component").join(mixed, "key").where(F.col("fingerprint") != F.col("centre.fingerprint"))
+    near = near.select("key", "fingerprint", "component", "blocks", (F.col("component") != F.col("centre.component")).alias("stray")).checkpoint()
+    met = _meetings(near.where("blocks = 1"), F.lit(0), F.lit(0)).union(
+        _meetings(near.where("blocks > 1"), F.pmod(F.xxhash64("fingerprint"), F.col("blocks")), F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
     )
-    near = keys.select("key", "fingerprint", "component").join(mixed, "key")
-    mine = F.pmod(F.xxhash64("fingerprint"), F.col("blocks"))
-    every = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
-    strays = near.where("component <> main").select("key", mine.alias("line"), every.alias("column"), F.col("fingerprint").alias("a"), F.col("component").alias("from"))
-    others = near.select("key", every.alias("line"), mine.alias("column"), F.col("fingerprint").alias("b"), F.col("component").alias("to"))
-    met = strays.join(others, ["key", "line", "column"]).where((F.col("from") != F.col("to")) & (_apart("a", "b") <= max_distance))
+    met = met.where((F.col("from") != F.col("to")) & (_apart("a", "b") <= max_distance))
     more = met.select(F.least("from", "to").alias("a"), F.greatest("from", "to").alias("b")).distinct().checkpoint()
     if more.isEmpty():
         return components
