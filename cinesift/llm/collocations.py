@@ -32,8 +32,6 @@ KEPT_PER_PART = 2000
 CHUNK_WORDS = 32
 #: Bits of the bitmap of frequent phrases, 8 MB, whatever the size of the corpus.
 SIEVE_BITS = 1 << 26
-#: Text counted at once, in bytes.
-COUNT_BYTES = 1 << 24
 
 _BREAKS = re.compile(rb"[.,;:!?\x0A-\x0D]+")
 #: Stands for a break between pieces; no word can hold it.
@@ -45,10 +43,12 @@ def _parse(window: int, chunk_words: int):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = batch.column(1).cast(pa.large_binary())
-            plain = [b" ".join(_BREAKS.sub(b" . ", text.as_py() or b"").lower().split()) for text in texts]
-            for start, stop, data, bounds in text_chunks(pa.array([text + ending if text else b"" for text in plain], pa.large_binary())):
-                words = Words(data, bounds)
+            for start, stop, *_ in text_chunks(batch.column(1)):
+                texts = batch.column(1).slice(start, stop - start).cast(pa.large_binary())
+                plain = [b" ".join(_BREAKS.sub(b" . ", text.as_py() or b"").lower().split()) for text in texts]
+                plain = [text + ending if text else text for text in plain]
+                data = np.frombuffer(b"".join(plain), dtype=np.uint8)
+                words = Words(data, np.cumsum([0, *map(len, plain)]))
                 marks = gram_hashes(words.hashes(), window) % np.uint64(chunk_words) == 0
                 owner = words.owners()
                 cut = np.zeros(len(words), dtype=bool)
@@ -80,19 +80,6 @@ def chunk_dictionary(texts: DataFrame, max_words: int = MAX_WORDS, chunk_words:
     return chunks.groupBy("part", "chunk").agg(F.count("*").alias("n"))
 
 
-def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
-    """Gather small batches into tables of about ``COUNT_BYTES``."""
-    held, size = [], 0
-    for batch in batches:
-        held.append(batch)
-        size += batch.nbytes
-        if size >= COUNT_BYTES:
-            yield pa.Table.from_batches(held).combine_chunks()
-            held, size = [], 0
-    if held:
-        yield pa.Table.from_batches(held).combine_chunks()
-
-
 def _spans(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> pa.Array:
     """The strings between byte positions of one buffer."""
     size = end - start
@@ -108,8 +95,8 @@ def _slots(hashes: np.ndarray, bits: int) -> np.ndarray:
 def _count(sizes: tuple[int, ...], window: int, sieve, known: int, bits: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         frequent = np.frombuffer(sieve.value, dtype=np.uint8) if sieve else None
-        for table in _pieces(batches):
-            for start, _, data, bounds in text_chunks(table["chunk"], COUNT_BYTES):
+        for batch in batches:
+            for start, _, data, bounds in text_chunks(batch.column("chunk")):
                 words = Words(data, bounds)
                 hashes, owner = words.hashes(), words.owners()
                 free = data[words.start] != _BREAK[0]
@@ -127,7 +114,7 @@ def _count(sizes: tuple[int, ...], window: int, sieve, known: int, bits: int):
                     at = np.flatnonzero(keep)
                     phrases = _spans(data, words.start[at], words.end[at + size - 1])
                     rows = pa.array(owner[at] + start)
-                    counted = pa.table({"part": table["part"].take(rows), "phrase": phrases, "n": table["n"].take(rows)})
+                    counted = pa.table({"part": batch.column("part").take(rows), "phrase": phrases, "n": batch.column("n").take(rows)})
                     counted = counted.group_by(["part", "phrase"]).aggregate([("n", "sum")])
                     columns = [counted["part"], counted["phrase"].cast(pa.string()), counted["n_sum"], pa.array(np.full(len(counted), size, dtype=np.int32))]
                     yield from pa.table(columns, ["part", "phrase", "n", "words"]).to_batches()

@@ -117,7 +117,9 @@ def fingerprint_components(marks: DataFrame, max_distance: int = MAX_DISTANCE, b
     size, so no link between components is missed and no pair within one is written.
     """
     centre = F.max(F.struct("copies", "fingerprint", "component")).alias("centre")
-    keyed = lambda rows: rows.withColumn("key", F.explode(segment_variants(F.col("fingerprint"), max_distance)))
+    # A few rows become many keys here, so the rows are dealt out evenly first.
+    tasks = int(marks.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    keyed = lambda rows: rows.repartition(tasks).withColumn("key", F.explode(segment_variants(F.col("fingerprint"), max_distance)))
 
     keys = keyed(marks.withColumn("component", F.col("fingerprint")))
     centres = keys.groupBy("key").agg(centre, F.count("*").alias("members")).where("members > 1")
