@@ -11,10 +11,13 @@ from __future__ import annotations
 import time
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
+from cinesift.plans import shared_sql
 from cinesift.sources.store import TableStore
 from cinesift.sources.tables import SourceTables
 from cinesift.streaming.log_filter import run_log_filter
+from cinesift.streaming.publisher import published_lists, start_publishing
 from cinesift.streaming.recommender import PayloadCounter, current_stream_recs, start_stream_recs
 
 
@@ -29,6 +32,22 @@ def rating_log_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_log_filter(spark, log_path(data_dir), f"{root}/payloads", f"{root}/checkpoint")
 
 
+def final_counts(spark: SparkSession, query: StreamingQuery, counter: PayloadCounter, patience: float = 60.0) -> tuple[int, int]:
+    """Wait for the query's end and return its (payloads, dropped) counts.
+
+    Progress reaches listeners later, in order, so the report of the last batch is
+    awaited too. Spark may drop reports under load; after ``patience`` seconds the
+    counts known by then are returned.
+    """
+    query.awaitTermination()
+    last, run_id = query.lastProgress, str(query.runId)
+    deadline = time.monotonic() + patience
+    while last is not None and counter.last_batch.get(run_id, -1) < int(last.batchId) and time.monotonic() < deadline:
+        time.sleep(0.2)
+    spark.streams.removeListener(counter)
+    return counter.totals(run_id)
+
+
 def run_stream_recs(
     spark: SparkSession,
     log_path: str,
@@ -67,15 +86,7 @@ def run_stream_recs(
         while query.isActive and (query.lastProgress is None or int(query.lastProgress.batchId) < stop_after):
             time.sleep(0.1)
         query.stop()
-    query.awaitTermination()
-    # Progress reaches listeners asynchronously (in order): wait for the report
-    # of the query's last batch before reading the totals.
-    last = query.lastProgress
-    run_id = str(query.runId)
-    while last is not None and counter.last_batch.get(run_id, -1) < int(last.batchId):
-        time.sleep(0.2)
-    spark.streams.removeListener(counter)
-    counts = counter.totals(run_id)
+    counts = final_counts(spark, query, counter)
     return current_stream_recs(spark, starting, f"{work_root}/out"), counts
 
 
@@ -93,3 +104,64 @@ def streaming_recs(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     store.write(spark.createDataFrame([(payloads, dropped)], "payloads bigint, dropped bigint"), "stream_payload_counts")
     return store.write(final, "stream_recs", cluster_by=["uid"])
+
+
+def publish_lists(
+    spark: SparkSession, log_path: str, ratings: DataFrame, movie_recs: DataFrame, work_root: str, max_files_per_trigger: int | None = None
+) -> tuple[DataFrame, tuple[int, int]]:
+    """Drain the log through the list publisher; calling again resumes from ``work_root``.
+
+    Returns one list per rating event and this run's (payloads, dropped) counts.
+    """
+    counter = PayloadCounter()
+    spark.streams.addListener(counter)
+    query = start_publishing(
+        spark, log_path, ratings, movie_recs, f"{work_root}/out", f"{work_root}/checkpoint", available_now=True, max_files_per_trigger=max_files_per_trigger
+    )
+    counts = final_counts(spark, query, counter)
+    return published_lists(spark, f"{work_root}/out"), counts
+
+
+def published_recs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The real-time list that each rating event of the log led to; stores all of them."""
+    src = SourceTables(spark, data_dir)
+    store = TableStore.from_session(spark)
+    lists, (payloads, dropped) = publish_lists(spark, log_path(data_dir), src.ratings, src.movie_recs, store.scratch("published_recs"))
+    store.write(spark.createDataFrame([(payloads, dropped)], "payloads bigint, dropped bigint"), "published_payload_counts")
+    return store.write(lists, "published_recs", cluster_by=["pos"])
+
+
+#: The list after each event, from all events of its user up to that position (DuckDB).
+PUBLISHED_LISTS_SQL = f"""
+WITH {shared_sql.EVENTS_CTE},
+as_of AS (
+    SELECT p.pos AS at, p.uid, e.mid, e.score,
+           row_number() OVER (PARTITION BY p.pos ORDER BY e."timestamp" DESC, e.pos DESC) AS recency
+    FROM events p JOIN events e ON e.uid = p.uid AND e.pos <= p.pos
+),
+seen_from AS (
+    SELECT uid, mid, min(pos) AS first
+    FROM (SELECT uid, mid, -1 AS pos FROM ratings UNION ALL SELECT uid, mid, pos FROM events) GROUP BY uid, mid
+),
+unseen AS (
+    SELECT * FROM (
+        SELECT a.at, a.uid, x.rid, row_number() OVER (PARTITION BY a.at ORDER BY x.sim DESC, x.rid) AS rank
+        FROM as_of a JOIN edges x ON x.mid = a.mid AND a.recency = 1
+        LEFT JOIN seen_from s ON s.uid = a.uid AND s.mid = x.rid
+        WHERE s.first IS NULL OR s.first > a.at
+    ) WHERE rank <= 20
+),
+rated AS (
+    SELECT c.at, c.rid,
+           round(avg(x.sim * a.score) + log2(greatest(1, count(*) FILTER (WHERE a.score > 3)))
+               - log2(greatest(1, count(*) FILTER (WHERE a.score <= 3))), 9) AS r
+    FROM unseen c JOIN as_of a ON a.at = c.at AND a.recency <= 20
+    JOIN edges x ON x.mid = c.rid AND x.rid = a.mid
+    WHERE x.sim > 0.6
+    GROUP BY c.at, c.rid
+)
+SELECT e.pos, e.uid,
+       coalesce(list({{'rid': r.rid, 'r': r.r}} ORDER BY r.r DESC, r.rid) FILTER (WHERE r.rid IS NOT NULL),
+                []::STRUCT(rid BIGINT, r DOUBLE)[]) AS recs
+FROM events e LEFT JOIN rated r ON r.at = e.pos GROUP BY e.pos, e.uid
+"""

@@ -233,6 +233,28 @@ def snapshot_similar_movies(movie_recs: DataFrame, path: str) -> tuple[DataFrame
     return lists, read.parquet(f"{path}/edges")
 
 
+def read_rating_events(
+    spark: SparkSession,
+    log_path: str,
+    max_files_per_trigger: int | None = None,
+    source_format: str = "parquet",
+    file_glob: str | None = None,
+    source_options: dict[str, str] | None = None,
+) -> DataFrame:
+    """Follow the log as typed rating events; malformed payloads are counted and dropped."""
+    options = dict(source_options or {})
+    if max_files_per_trigger is not None:
+        options["maxFilesPerTrigger"] = str(max_files_per_trigger)
+    log = read_app_log_stream(spark, log_path, source_format, options, file_glob)
+    parsed = parse_payload_columns(extract_rating_payloads(log))
+    parsed = parsed.observe(
+        "rating_payloads",
+        F.count(F.lit(1)).alias("payloads"),
+        F.count_if(F.col("reason").isNotNull()).alias("dropped"),
+    )
+    return parsed.filter(F.col("reason").isNull()).select("uid", *EVENT_FIELDS)
+
+
 def start_stream_recs(
     spark: SparkSession,
     log_path: str,
@@ -261,17 +283,7 @@ def start_stream_recs(
     ``log_path`` is not used. :func:`current_stream_recs` reads the users' lists
     at any time while the stream runs.
     """
-    options = dict(source_options or {})
-    if max_files_per_trigger is not None:
-        options["maxFilesPerTrigger"] = str(max_files_per_trigger)
-    log = read_app_log_stream(spark, log_path, source_format, options, file_glob)
-    parsed = parse_payload_columns(extract_rating_payloads(log))
-    parsed = parsed.observe(
-        "rating_payloads",
-        F.count(F.lit(1)).alias("payloads"),
-        F.count_if(F.col("reason").isNotNull()).alias("dropped"),
-    )
-    events = parsed.filter(F.col("reason").isNull()).select("uid", *EVENT_FIELDS)
+    events = read_rating_events(spark, log_path, max_files_per_trigger, source_format, file_glob, source_options)
     states = events.groupBy("uid").applyInPandasWithState(
         keep_newest_events(keep), OUTPUT_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout
     )

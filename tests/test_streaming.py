@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from cinesift.operators import realtime
 from cinesift.sources.app_log import extract_rating_payloads, rating_events_from_log
 from cinesift.sources.store import store_root
-from cinesift.streaming.jobs import run_stream_recs
+from cinesift.operators.list_history import newest_as_of
+from cinesift.streaming.jobs import publish_lists, run_stream_recs
 from cinesift.streaming.log_filter import run_log_filter
 from cinesift.streaming.recommender import OUTPUT_SCHEMA, StreamRecsWriter, current_stream_recs, snapshot_similar_movies
 from tests.conftest import assert_same_rows
@@ -136,3 +137,42 @@ def test_stream_restart_keeps_state(spark, scratch):
     stage(rest, f"{scratch}/log", 2)
     final, _ = run_stream_recs(spark, f"{scratch}/log", ratings, recs, current, f"{scratch}/work", max_files_per_trigger=1)
     assert_same_rows(final.collect(), batch_answer(log, recs, ratings, current).collect())
+
+
+def lists_by_prefix(log, recs, ratings, current, positions):
+    """For the events at some positions, the user's list had the log ended there."""
+    out = []
+    for event in rating_events_from_log(log).where(F.col("pos").isin(positions)).collect():
+        answer = batch_answer(log.where(F.col("pos") <= event.pos), recs, ratings, current.limit(0)).where(F.col("uid") == event.uid)
+        out += [(event.pos, event.uid, row.recs) for row in answer.collect()]
+    return out
+
+
+def test_published_lists_equal_shortened_logs(spark, scratch):
+    """Also when the log's end is read first, in a second run that resumes the first."""
+    log = made_up_log(spark)
+    recs, ratings, current = tables(spark)
+    log.coalesce(1).write.parquet(f"{scratch}/whole")
+    lists, counts = publish_lists(spark, f"{scratch}/whole", ratings, recs, f"{scratch}/once")
+    want = lists.collect()
+    assert (len(want), counts) == (11, (12, 1))
+    late = [6, 12]  # a late line and a re-rating
+    assert_same_rows([row for row in want if row.pos in late], lists_by_prefix(log, recs, ratings, current, late))
+    stage(log.where("pos > 12"), f"{scratch}/parts", 2)
+    publish_lists(spark, f"{scratch}/parts", ratings, recs, f"{scratch}/work", max_files_per_trigger=1)
+    stage(log.where("pos <= 12"), f"{scratch}/parts", 3)
+    lists, _ = publish_lists(spark, f"{scratch}/parts", ratings, recs, f"{scratch}/work", max_files_per_trigger=1)
+    assert_same_rows(lists.collect(), want)
+
+
+def test_position_ranges_change_nothing(spark):
+    rows = [(pos, pos % 3 % 2, pos * 7 % 11, float(pos % 5), pos * 31 % 50) for pos in range(90)]
+    events = spark.createDataFrame(rows, "pos long, uid long, mid long, score double, timestamp long").withColumn("since", F.col("uid") * 40)
+    want = []
+    for pos, uid, *_ in rows:
+        if pos >= uid * 40:
+            newest = sorted((r for r in rows if r[1] == uid and r[0] <= pos), key=lambda r: (-r[4], -r[0]))[:4]
+            want.append((pos, uid, newest[0][2], [(r[2], r[3]) for r in newest]))
+    for width in (1, 7, 1 << 20):
+        got = newest_as_of(events, use=4, range_positions=width).collect()
+        assert sorted((r.pos, r.uid, r.mid, [tuple(e) for e in r.recent]) for r in got) == want
