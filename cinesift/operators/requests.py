@@ -8,7 +8,7 @@ over the rows that matter.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cinesift.functions.columns import epoch_seconds, stored_time_seconds
@@ -90,6 +90,11 @@ def rated_movies(requests: DataFrame, accounts: DataFrame, ratings: DataFrame, m
     return out.select("req_id", "mid", "name", "genres", F.col("score").alias("my_score"))
 
 
+def stars_to_score(stars: str) -> Column:
+    """One to ten stars as a score: halved, to two decimals."""
+    return F.round(F.col(stars) / 2, 2)
+
+
 def normalize_ratings(requests: DataFrame) -> DataFrame:
     """Rate-a-movie requests as rating rows: stars / 2 (2 decimals, half up), seconds.
 
@@ -100,7 +105,7 @@ def normalize_ratings(requests: DataFrame) -> DataFrame:
         "req_id",
         "username",
         "mid",
-        F.round(F.col("score") / 2, 2).alias("score"),
+        stars_to_score("score").alias("score"),
         epoch_seconds("sent_at").alias("timestamp"),
     )
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from cinesift.operators import maintenance as ops
 from cinesift.operators.catalog import movies_with_tags
 from cinesift.operators.realtime import recent_ratings, refresh_user_recs, replace_user_recs
+from cinesift.operators.replay import replay_writes
 from cinesift.operators.search import build_search_index
 from cinesift.plans import shared_sql
 from cinesift.plans.loading import MOVIES_WITH_TAGS_SQL
@@ -136,6 +137,16 @@ def apply_remove_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts
 
 
+def replay_write_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply all write requests in order, each to what the earlier ones left.
+
+    Stores the final rating, tag, user and movie tables; returns the ratings."""
+    src = SourceTables(spark, data_dir)
+    final = replay_writes(src.api_requests, src.user_accounts, src.ratings, src.tags, src.catalogue)
+    clusters = {"ratings": ["uid", "mid"], "tags": ["mid", "uid"], "user_accounts": ["uid", "username"], "movies": ["mid"]}
+    return TableStore.from_session(spark).write_all({name: (table, clusters[name]) for name, table in final.items()})["ratings"]
+
+
 # --- What these jobs compute, stated in SQL (DuckDB dialect) for tests. ---
 
 _RATE_REQUESTS_CTE = f"""
