@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinesift.operators import content, factors
+from cinesift.operators import content, factors, holdout
 from cinesift.operators.ranking import largest_request_limit, pack_by_score, pack_recs, top_k_per_group
 from cinesift.operators.similarity import approx_cosine_pairs
 from cinesift.plans import shared_sql
@@ -64,6 +64,16 @@ def rmse(spark: SparkSession, data_dir: str) -> DataFrame:
     return factors.rating_errors(src.ratings, src.als_factors)
 
 
+def ranking_evaluation(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
+    """Position of each user's latest movie under a model trained without it.
+
+    Stores the positions, and the share of them in the first 20."""
+    src, store = SourceTables(spark, data_dir), TableStore.from_session(spark)
+    positions = store.write(holdout.evaluate_ranking(src.ratings, src.catalogue, seed), "ranking_positions", cluster_by=["uid"])
+    store.write(holdout.ranking_summary(positions), "ranking_summary")
+    return positions
+
+
 def als_tuning(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
     """Fit the 15-point grid, store the table and return it (best row flagged)."""
     grid = factors.tune_als(SourceTables(spark, data_dir).ratings, seed=seed)
