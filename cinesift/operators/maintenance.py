@@ -21,7 +21,7 @@ from cinesift.sources.app_log import RATING_MARKER
 def rating_changes(requests: DataFrame, accounts: DataFrame) -> DataFrame:
     """Per (uid, mid): the last request's score and the first request's time.
 
-    Columns: uid, mid, score, timestamp, first_req, last_req.
+    Columns: uid, mid, score, timestamp.
     """
     reqs = resolved_requests(requests.filter(F.col("mid").isNotNull() & F.col("score").isNotNull()), accounts)
     normal = normalize_ratings(reqs.drop("uid")).join(reqs.select("req_id", "uid", "sent_at"), "req_id")

@@ -9,75 +9,88 @@ from cinesift.operators import maintenance as ops
 from cinesift.operators.catalog import movies_with_tags
 from cinesift.operators.realtime import recent_ratings, refresh_user_recs, replace_user_recs
 from cinesift.operators.replay import replay_writes
-from cinesift.operators.search import build_search_index
+from cinesift.operators.search import build_search_index, search
 from cinesift.plans import shared_sql
 from cinesift.plans.loading import MOVIES_WITH_TAGS_SQL
 from cinesift.plans.realtime import REPLACED_STREAM_LISTS_SQL
+from cinesift.plans.search import HITS_CTE, INDEX_CTE
 from cinesift.sources.app_log import rating_events_from_log
 from cinesift.sources.store import TableStore
 from cinesift.sources.tables import SourceTables
 
+#: The fields searched once users' tags count.
+TAGGED_FIELDS = ("name", "descri", "tags")
 
-def apply_rating_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge rate requests into the rating store; log each applied rating and
-    update the users' recent-event lists. Returns the new rating table.
 
-    Log lines and events follow those that earlier runs stored."""
-    src = SourceTables(spark, data_dir)
-    store = TableStore.from_session(spark)
-    reqs = src.requests("rate_movie")
-    applied = ops.applied_rating_requests(reqs, src.user_accounts)
-    merged = ops.upsert_ratings(src.ratings, ops.rating_changes(reqs, src.user_accounts))
-    events = applied.select(F.col("req_id").alias("pos"), "uid", "mid", "score", "timestamp")
-    if store.exists("recent_rating_lists"):
-        events = events.unionByName(store.read("recent_rating_lists").select(events.columns)).dropDuplicates(["uid", "pos"])
+def _store_ratings(src: SourceTables, store: TableStore, applied: DataFrame, log: DataFrame) -> DataFrame:
+    """Store the merged ratings, one log line per applied request, and the users'
+    newest events in ``log``, which holds those lines; return the ratings.
+
+    A request has one line however often the job runs."""
+    merged = ops.upsert_ratings(src.ratings, ops.rating_changes(src.requests("rate_movie"), src.user_accounts))
     lines = ops.rating_log_lines(applied)
     if store.exists("rating_log_appended"):
-        lines = store.read("rating_log_appended").unionByName(lines)
+        stored = store.read("rating_log_appended")
+        lines = stored.unionByName(lines.join(stored.select("req_id"), "req_id", "left_anti"))
     written = store.write_all(
         {
             "ratings": (merged, ["uid", "mid"]),
             "rating_log_appended": (lines, None),
-            "recent_rating_lists": (recent_ratings(events), ["uid", "pos"]),
+            "recent_rating_lists": (recent_ratings(rating_events_from_log(log)), ["uid", "pos"]),
         }
     )
     return written["ratings"]
 
 
-def apply_tag_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append new tags to the tag store, extend and re-index touched documents.
-    Returns the new tag table."""
+def _lengthened_log(src: SourceTables, applied: DataFrame) -> DataFrame:
+    return ops.append_to_log(src.app_log, src.requests("rate_movie"), applied)
+
+
+def apply_rating_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge rate requests into the rating store; log each applied rating and
+    update the users' recent-event lists. Returns the new rating table."""
     src = SourceTables(spark, data_dir)
-    store = TableStore.from_session(spark)
-    new = ops.new_tag_rows(src.requests("newtag"), src.user_accounts)
-    tags = src.tags.unionByName(new.select("uid", "mid", "tag", "timestamp"))
-    result = store.write(tags, "tags", cluster_by=["mid", "uid"])
-    if store.exists("search_documents"):
-        _store_documents(store, store.read("search_documents"), new, store.read("search_postings") if store.exists("search_postings") else None)
-    else:
-        _store_documents(store, movies_with_tags(src.catalogue, src.tags), new)
-    return result
+    applied = ops.applied_rating_requests(src.requests("rate_movie"), src.user_accounts)
+    return _store_ratings(src, TableStore.from_session(spark), applied, _lengthened_log(src, applied))
 
 
-def _store_documents(store: TableStore, docs: DataFrame, new_tags: DataFrame, index: DataFrame | None = None) -> DataFrame:
-    """Store the documents with the new tags, and their index; return all documents.
+def _store_new_tags(src: SourceTables, store: TableStore) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Store the tags with the users' new ones, the search documents with them, and
+    the index of those documents; return all three.
 
-    Given the ``index`` of ``docs``, only the touched documents are indexed anew.
-    """
-    touched = ops.extend_documents(docs, new_tags).checkpoint()
-    others = docs.join(touched, "mid", "left_anti")
-    stored = store.write(others.unionByName(touched.select(docs.columns)), "search_documents", cluster_by=["mid"])
-    untouched = build_search_index(others) if index is None else index.join(touched.select("mid"), "mid", "left_anti")
-    postings = untouched.unionByName(build_search_index(touched))
-    store.write(postings.select("field", "term", "mid", "tf", "len"), "search_postings", cluster_by=["field", "term", "mid"])
-    return stored
+    All follow from the source tables and the requests, so running this again adds
+    no tag twice."""
+    new = ops.new_tag_rows(src.requests("newtag"), src.user_accounts).checkpoint()
+    docs = movies_with_tags(src.catalogue, src.tags)
+    touched = ops.extend_documents(docs, new).checkpoint()
+    docs = docs.join(touched, "mid", "left_anti").unionByName(touched.select(docs.columns))
+    written = store.write_all(
+        {
+            "tags": (src.tags.unionByName(new.select("uid", "mid", "tag", "timestamp")), ["mid", "uid"]),
+            "search_documents": (docs, ["mid"]),
+        }
+    )
+    postings = store.write(build_search_index(written["search_documents"]), "search_postings", cluster_by=["field", "term", "mid"])
+    return written["tags"], written["search_documents"], postings
+
+
+def apply_tag_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append new tags to the tag store and to the indexed search documents.
+    Returns the new tag table."""
+    return _store_new_tags(SourceTables(spark, data_dir), TableStore.from_session(spark))[0]
 
 
 def refresh_search_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add the users' new tags to the movies' search documents and to the index."""
+    return _store_new_tags(SourceTables(spark, data_dir), TableStore.from_session(spark))[1]
+
+
+def tag_to_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the users' new tags and answer the search requests from the index that
+    holds them, with tags searched beside name and description."""
     src = SourceTables(spark, data_dir)
-    new = ops.new_tag_rows(src.requests("newtag"), src.user_accounts)
-    return _store_documents(TableStore.from_session(spark), movies_with_tags(src.catalogue, src.tags), new)
+    _, _, postings = _store_new_tags(src, TableStore.from_session(spark))
+    return search(src.requests("search"), postings, TAGGED_FIELDS)
 
 
 def compact_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,9 +107,9 @@ def rate_to_recs(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     src = SourceTables(spark, data_dir)
     store = TableStore.from_session(spark)
-    ratings = apply_rating_requests(spark, data_dir)
-    reqs = src.requests("rate_movie")
-    log = store.write(ops.append_to_log(src.app_log, reqs, ops.applied_rating_requests(reqs, src.user_accounts)), "app_log", cluster_by=["pos"])
+    applied = ops.applied_rating_requests(src.requests("rate_movie"), src.user_accounts).checkpoint()
+    log = store.write(_lengthened_log(src, applied), "app_log", cluster_by=["pos"])
+    ratings = _store_ratings(src, store, applied, log)
     events = rating_events_from_log(log).checkpoint()
     _, _, _, fresh = refresh_user_recs(events, ratings, src.movie_recs)
     return store.write(replace_user_recs(src.stream_recs, fresh), "stream_recs", cluster_by=["uid"])
@@ -209,6 +222,12 @@ SELECT d.* REPLACE (CASE WHEN a.mid IS NULL THEN d.tags ELSE concat_ws('|', d.ta
 FROM docs d LEFT JOIN added a ON a.mid = d.mid
 """
 
+TAGGED_SEARCH_SQL = f"""
+WITH docs AS ({EXTENDED_DOCUMENTS_SQL}),{INDEX_CTE},
+searched(field) AS (VALUES ('name'), ('descri'), ('tags')),{HITS_CTE}
+SELECT req_id, rank, mid, score FROM hits
+"""
+
 APPENDED_TAGS_SQL = f"""
 WITH {shared_sql.NAMES_CTE}
 SELECT uid, mid, tag, "timestamp" FROM tags

@@ -5,11 +5,12 @@ from __future__ import annotations
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
 from cinesift.functions.columns import strict_double, strict_long
-from cinesift.operators.search import build_search_index
+from cinesift.operators.realtime import recent_ratings
+from cinesift.operators.search import build_search_index, search
 from cinesift.plans import maintenance, models, realtime, refresh
+from cinesift.sources.app_log import rating_events_from_log
 from cinesift.sources.store import TableStore
 from cinesift.sources.tables import SourceTables
 from cinesift.streaming import jobs
@@ -40,27 +41,33 @@ def test_numbers_with_a_line_end_are_no_numbers(spark, text):
     assert tuple(row) == (None, None)
 
 
-def test_rating_requests_extend_the_stored_log_and_lists(spark, small_dir):
-    store = TableStore.from_session(spark)
-    maintenance.apply_rating_requests(spark, small_dir)
-    before = store.read("rating_log_appended").count()
-    events = store.read("recent_rating_lists").count()
+def test_repeated_rating_jobs_log_each_request_once(spark, small_dir):
+    """The recent-event lists hold the log's events too, in one order with the new ones."""
     maintenance.apply_rating_requests(spark, small_dir)
-    again = TableStore.from_session(spark)
-    lines = again.read("rating_log_appended")
-    assert lines.count() == before + lines.select("req_id").distinct().count() > before > 0
-    lists = again.read("recent_rating_lists")
-    assert lists.count() == events and lists.groupBy("uid").count().agg(F.max("count")).first()[0] <= 40
+    before = TableStore.from_session(spark).read("rating_log_appended").count()
+    maintenance.rate_to_recs(spark, small_dir)
+    store = TableStore.from_session(spark)
+    lines = store.read("rating_log_appended")
+    assert lines.count() == lines.select("req_id").distinct().count() == before > 0
+    log = store.read("app_log")
+    assert log.count() == SourceTables(spark, small_dir).app_log.count() + before
+    assert_same_rows(store.read("recent_rating_lists").collect(), recent_ratings(rating_events_from_log(log)).collect())
 
 
-def test_new_tags_reach_the_search_index(spark, small_dir):
+def test_repeated_tag_jobs_add_each_tag_once(spark, small_dir):
+    """Whichever job ran before, and the stored index finds the new tags."""
     stored = SourceTables(spark, small_dir).tags
+    maintenance.refresh_search_documents(spark, small_dir)
     new = maintenance.apply_tag_requests(spark, small_dir).exceptAll(stored)
     store = TableStore.from_session(spark)
     docs = store.read("search_documents")
     touched = new.join(docs.select("mid", "tags"), "mid")
     assert touched.count() and touched.where("not contains(concat('|', tags, '|'), concat('|', tag, '|'))").count() == 0
+    assert_same_rows(docs.collect(), maintenance.refresh_search_documents(spark, small_dir).collect())
     assert_same_rows(store.read("search_postings").collect(), build_search_index(docs).collect())
+    row = touched.where("tag rlike '[a-z]'").first()
+    request = spark.createDataFrame([(1, row.tag.upper(), 10_000)], "req_id long, query string, num int")
+    assert row.mid in {r.mid for r in search(request, store.read("search_postings"), maintenance.TAGGED_FIELDS).collect()}
 
 
 def test_refreshed_documents_replace_an_index_of_others(spark, small_dir):
