@@ -7,16 +7,17 @@ The corpus then is a dictionary of distinct chunks with their frequencies, and a
 phrase is counted once per distinct chunk, times the chunk's frequency. Phrases
 that begin in a chunk's last four words belong to the next chunk.
 
-A phrase is frequent only if all phrases within it are. Longer phrases are hence
-counted only where the shorter ones are frequent, which a bitmap of fixed size
-tells. It may let an infrequent phrase through, never stop a frequent one; the
-exact counts decide in the end.
+A phrase is frequent only if all pairs of words within it are. Pairs are therefore
+counted first, by a hash of 40 bits or more instead of their text, and phrases only
+where all pairs are frequent, which a bitmap of fixed size tells. It may let an
+infrequent phrase through, never stop a frequent one; exact counts decide in the end.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
@@ -30,8 +31,10 @@ MIN_COUNT = 100
 KEPT_PER_PART = 2000
 #: One window in this many ends a chunk.
 CHUNK_WORDS = 32
-#: Bits of the bitmap of frequent phrases, 8 MB, whatever the size of the corpus.
+#: Bits of the bitmap of frequent pairs, 8 MB, whatever the size of the corpus.
 SIEVE_BITS = 1 << 26
+#: Pairs that a task counts before it sends them on, and expects in a range of hashes.
+PAIRS_AT_ONCE, PAIRS_PER_RANGE = 1 << 21, 1 << 24
 
 _BREAKS = re.compile(rb"[.,;:!?\x0A-\x0D]+")
 #: Stands for a break between pieces; no word can hold it.
@@ -88,28 +91,85 @@ def _spans(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_string(), len(size), [None, pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(data[take])])
 
 
-def _slots(hashes: np.ndarray, bits: int) -> np.ndarray:
-    return (hashes % np.uint64(bits)).astype(np.int64)
+def _owned(words: Words, window: int) -> np.ndarray:
+    """Words at which this chunk's phrases begin; the last window is the next chunk's."""
+    return np.arange(len(words)) < np.repeat(words.first[1:], words.counts) - window
 
 
-def _count(sizes: tuple[int, ...], window: int, sieve, known: int, bits: int):
+def _count_pairs(window: int, range_bits: int):
+    """Counts of pairs by hash, as arrays for each range of hashes."""
+
+    def packed(hashes: list[np.ndarray], counts: list[np.ndarray]) -> pa.RecordBatch:
+        found, place = np.unique(np.concatenate(hashes) >> np.uint64(32 - range_bits), return_inverse=True)
+        total = np.minimum(np.bincount(place, weights=np.concatenate(counts)), 2**31).astype("<u4")
+        ends = np.searchsorted(found >> np.uint64(32), np.arange((1 << range_bits) + 1, dtype=np.uint64))
+        keys, used = found.astype("<u4"), np.flatnonzero(np.diff(ends))
+        parts = [[x[ends[i] : ends[i + 1]].tobytes() for i in used] for x in (keys, total)]
+        return pa.RecordBatch.from_arrays([pa.array(used, pa.int64()), *(pa.array(x, pa.binary()) for x in parts)], ["range", "keys", "counts"])
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        frequent = np.frombuffer(sieve.value, dtype=np.uint8) if sieve else None
+        hashes, counts, held = [], [], 0
         for batch in batches:
+            weight = batch.column("n").to_numpy()
             for start, _, data, bounds in text_chunks(batch.column("chunk")):
                 words = Words(data, bounds)
-                hashes, owner = words.hashes(), words.owners()
                 free = data[words.start] != _BREAK[0]
-                owned = np.arange(len(words)) < np.repeat(words.first[1:], words.counts) - window
-                if known:
-                    slots = _slots(gram_hashes(hashes, known), bits)
+                at = np.flatnonzero(_owned(words, window)[:-1] & free[:-1] & free[1:])
+                hashes.append(gram_hashes(words.hashes(), 2)[at])
+                counts.append(weight[words.owners()[at] + start])
+                held += len(at)
+                if held >= PAIRS_AT_ONCE:
+                    yield packed(hashes, counts)
+                    hashes, counts, held = [], [], 0
+        if held:
+            yield packed(hashes, counts)
+
+    return run
+
+
+def _frequent_slots(min_count: int, range_bits: int, bits: int):
+    """Places in the bitmap of the hashes that the whole corpus has often enough."""
+
+    def run(group: pa.Table) -> pa.Table:
+        keys, counts = (np.frombuffer(b"".join(group[name].to_pylist()), dtype="<u4") for name in ("keys", "counts"))
+        found, place = np.unique(keys, return_inverse=True)
+        often = found[np.bincount(place, weights=counts) >= min_count].astype(np.int64)
+        slots = (group["range"][0].as_py() << 32 | often) >> (range_bits + 32 - (bits.bit_length() - 1))
+        return pa.table({"slot": pa.array(np.unique(slots), pa.int64())})
+
+    return run
+
+
+def frequent_pairs(chunks: DataFrame, max_words: int, min_count: int, bits: int = SIEVE_BITS) -> bytes:
+    """Bitmap of the first bits of all frequent pairs' hashes, put together from slices of 32,768 bits."""
+    ranges = max(chunks.count() * CHUNK_WORDS // PAIRS_PER_RANGE, 1 << 8)
+    range_bits = min((ranges - 1).bit_length(), 32)
+    counted = chunks.select("chunk", "n").mapInArrow(_count_pairs(max_words - 1, range_bits), "range long, keys binary, counts binary")
+    slots = counted.groupBy("range").applyInArrow(_frequent_slots(min_count, range_bits, bits), "slot long")
+    parts = slots.groupBy(F.shiftright("slot", 15).alias("slice")).agg(F.bitmap_construct_agg(F.col("slot") % 32768).alias("bitmap"))
+    out = bytearray(bits // 8)
+    for row in parts.collect():  # 4 KB a slice, so never more than the bitmap
+        out[row["slice"] * 4096 : (row["slice"] + 1) * 4096] = row["bitmap"]
+    return bytes(out)
+
+
+def _count(sizes: tuple[int, ...], window: int, pairs):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        frequent = np.frombuffer(pairs.value, dtype=np.uint8) if pairs else None
+        for batch in batches:
+            for start, _, data, bounds in text_chunks(batch.column("chunk")):
+                words = Words(data, bounds)
+                owner, owned = words.owners(), _owned(words, window)
+                free = data[words.start] != _BREAK[0]
+                if pairs:
+                    slots = (gram_hashes(words.hashes(), 2) >> np.uint64(64 - (len(frequent) * 8 - 1).bit_length())).astype(np.int64)
                     passed = frequent[slots >> 3] >> (slots & 7).astype(np.uint8) & 1 == 1
                 for size in sizes:
                     n = max(len(words) - size + 1, 0)
                     keep = owned[:n].copy()
                     for step in range(size):
                         keep &= free[step : step + n]
-                    for step in range(size - known + 1 if known else 0):
+                    for step in range(size - 1 if pairs else 0):
                         keep &= passed[step : step + n]
                     at = np.flatnonzero(keep)
                     phrases = _spans(data, words.start[at], words.end[at + size - 1])
@@ -122,49 +182,23 @@ def _count(sizes: tuple[int, ...], window: int, sieve, known: int, bits: int):
     return run
 
 
-def count_phrases(chunks: DataFrame, sizes: tuple[int, ...], max_words: int = MAX_WORDS, frequent: DataFrame | None = None, known: int = 0, bits: int = SIEVE_BITS) -> DataFrame:
+def count_phrases(chunks: DataFrame, sizes: tuple[int, ...], max_words: int = MAX_WORDS, pairs: bytes | None = None) -> DataFrame:
     """``part, phrase, a, words``: how often each phrase of the given sizes occurs.
 
-    ``frequent`` may hold the frequent phrases of ``known`` words. Phrases that
-    contain another phrase of that size are then left out, but for a few.
+    Given the bitmap ``pairs``, phrases with an infrequent pair are left out, but for a few.
     """
-    sieve = chunks.sparkSession.sparkContext.broadcast(_sieve(frequent, known, bits)) if known else None
-    counted = chunks.mapInArrow(_count(sizes, max_words - 1, sieve, known, bits), "part string, phrase string, n long, words int")
+    shared = chunks.sparkSession.sparkContext.broadcast(pairs) if pairs else None
+    counted = chunks.mapInArrow(_count(sizes, max_words - 1, shared), "part string, phrase string, n long, words int")
     return counted.groupBy("part", "phrase").agg(F.sum("n").alias("a"), F.first("words").alias("words"))
 
 
-def _sieve(frequent: DataFrame, known: int, bits: int) -> bytes:
-    """Bitmap of the phrases' hashes, put together from slices of 32,768 bits."""
-
-    def slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for _, _, data, bounds in text_chunks(batch.column(0)):
-                words = Words(data, bounds)
-                found = _slots(gram_hashes(words.hashes(), known)[words.first[:-1]], bits)
-                yield pa.RecordBatch.from_arrays([pa.array(found)], ["slot"])
-
-    placed = frequent.select("phrase").mapInArrow(slots, "slot long")
-    parts = placed.groupBy((F.col("slot") / 32768).cast("long").alias("slice")).agg(F.bitmap_construct_agg(F.col("slot") % 32768).alias("bitmap"))
-    out = bytearray(bits // 8)
-    for row in parts.toLocalIterator():
-        out[row["slice"] * 4096 : (row["slice"] + 1) * 4096] = row["bitmap"]
-    return bytes(out)
-
-
 def frequent_phrases(chunks: DataFrame, max_words: int = MAX_WORDS, min_count: int = MIN_COUNT, bits: int = SIEVE_BITS) -> tuple[DataFrame, DataFrame]:
     """All phrases that occur ``min_count`` times, and the number of words per part."""
     often = F.col("a") >= min_count
     words = count_phrases(chunks, (1,), max_words).checkpoint()
-    totals = words.groupBy("part").agg(F.sum("a").alias("n"))
-    found = [words.where(often)]
-    if max_words > 1:
-        found.append(count_phrases(chunks, (2,), max_words, found[0], 1, bits).where(often).checkpoint())
-    if max_words > 2:
-        found.append(count_phrases(chunks, tuple(range(3, max_words + 1)), max_words, found[1], 2, bits).where(often).checkpoint())
-    phrases = found[0]
-    for more in found[1:]:
-        phrases = phrases.union(more)
-    return phrases, totals
+    pairs = frequent_pairs(chunks, max_words, min_count, bits)
+    longer = count_phrases(chunks, tuple(range(2, max_words + 1)), max_words, pairs).where(often).checkpoint()
+    return words.where(often).union(longer), words.groupBy("part").agg(F.sum("a").alias("n"))
 
 
 def _cut_scores(phrases: DataFrame, totals: DataFrame) -> DataFrame:
@@ -202,9 +236,14 @@ def collocations(
     * A null part is named ``und``. Null and empty texts hold no words, and
       repeated rows count each time.
     * Equal scores rank by ``a``, then by the phrase's bytes.
+
+    The dictionary of chunks is written to a new folder in the checkpoint folder.
     """
     texts = docs.select(F.coalesce(F.col(part_col), F.lit("und")).alias("part"), F.col(text_col).alias("text"))
-    chunks = chunk_dictionary(texts, max_words, chunk_words).checkpoint()
+    spark = docs.sparkSession
+    path = f"{spark.sparkContext.getCheckpointDir()}/phrases-{uuid4().hex}"
+    chunk_dictionary(texts, max_words, chunk_words).write.parquet(path)
+    chunks = spark.read.schema("part string, chunk string, n long").parquet(path)
     phrases, totals = frequent_phrases(chunks, max_words, min_count)
     spans = [(at, size) for size in range(2, max_words) for at in range(1, max_words - size + 2)]
     words = F.split("phrase", " ")
