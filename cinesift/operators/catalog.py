@@ -48,8 +48,10 @@ def hydrate(recs: DataFrame, movies: DataFrame, ratings: DataFrame, columns=("na
     """Attach catalogue columns and mean score to ranked rows keyed by ``mid``.
 
     Rows whose mid is not in the catalogue are dropped; the rank and any score
-    columns of ``recs`` are carried through unchanged.
+    columns of ``recs`` are carried through unchanged. ``recs`` is read twice, so
+    it is computed once and kept in the checkpoint folder.
     """
+    recs = recs.checkpoint()
     records = movie_records(movies, ratings, recs).select("mid", *columns, "avg_score")
     return recs.join(records, "mid", "inner")
 

@@ -126,7 +126,10 @@ def refresh_user_recs(
     k: int = 20,
     threshold: float = 0.6,
 ) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
-    """Batch real-time refresh: returns (recent, candidates, scored, fresh lists)."""
+    """Batch real-time refresh: returns (recent, candidates, scored, fresh lists).
+
+    ``events`` are parsed from the log once and kept in the checkpoint folder."""
+    events = events.checkpoint()
     recent = recent_ratings(events, keep, use)
     candidates = stream_candidates(latest_events(events), [ratings, events], movie_recs, k)
     scored = score_candidates(candidates, recent.filter("used"), similarity_edges(movie_recs), threshold)

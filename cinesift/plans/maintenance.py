@@ -110,7 +110,7 @@ def rate_to_recs(spark: SparkSession, data_dir: str) -> DataFrame:
     applied = ops.applied_rating_requests(src.requests("rate_movie"), src.user_accounts).checkpoint()
     log = store.write(_lengthened_log(src, applied), "app_log", cluster_by=["pos"])
     ratings = _store_ratings(src, store, applied, log)
-    events = rating_events_from_log(log).checkpoint()
+    events = rating_events_from_log(log)
     _, _, _, fresh = refresh_user_recs(events, ratings, src.movie_recs)
     return store.write(replace_user_recs(src.stream_recs, fresh), "stream_recs", cluster_by=["uid"])
 

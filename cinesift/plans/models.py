@@ -36,6 +36,17 @@ def pack_user_recs(spark: SparkSession, data_dir: str) -> DataFrame:
     return TableStore.from_session(spark).write(pack_recs(recs, "uid", "mid", "score"), "user_recs", cluster_by=["uid"])
 
 
+def new_user_recs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Top 20 for users whom the stored model does not know; other stored lists stay."""
+    src, store = SourceTables(spark, data_dir), TableStore.from_session(spark)
+    recs = factors.new_user_recs(src.ratings, src.als_factors, src.catalogue).checkpoint()
+    lists = pack_recs(recs, "uid", "mid", "score")
+    if store.exists("user_recs"):
+        lists = store.read("user_recs").join(recs.select("uid").distinct(), "uid", "left_anti").unionByName(lists)
+    store.write(lists, "user_recs", cluster_by=["uid"])
+    return recs
+
+
 def store_similar_movies(store: TableStore, pairs: DataFrame, name: str) -> DataFrame:
     """Store pairs as one nested list per movie, best first; return the stored pairs."""
     stored = store.write(pairs, f"{name}_pairs", cluster_by=["mid", "rid"])

@@ -55,7 +55,7 @@ def similar_movies(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_movies_page(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each 'same' request's similar movies as ranked movie records."""
     src = SourceTables(spark, data_dir)
-    ranked = similar_movies(spark, data_dir).withColumnRenamed("rid", "mid").checkpoint()
+    ranked = similar_movies(spark, data_dir).withColumnRenamed("rid", "mid")
     return catalog_ops.hydrate(ranked, src.catalogue, src.ratings).select("req_id", "rank", "mid", "r", "name", "genres", "avg_score")
 
 
