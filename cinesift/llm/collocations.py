@@ -17,13 +17,13 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cinesift.llm.folders import new_folder
 from cinesift.llm.words import Words, gram_hashes, text_chunks
 
 MAX_WORDS = 5
@@ -241,7 +241,7 @@ def collocations(
     """
     texts = docs.select(F.coalesce(F.col(part_col), F.lit("und")).alias("part"), F.col(text_col).alias("text"))
     spark = docs.sparkSession
-    path = f"{spark.sparkContext.getCheckpointDir()}/phrases-{uuid4().hex}"
+    path = new_folder(spark, "phrases")
     chunk_dictionary(texts, max_words, chunk_words).write.parquet(path)
     chunks = spark.read.schema("part string, chunk string, n long").parquet(path)
     phrases, totals = frequent_phrases(chunks, max_words, min_count)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import os
-from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,6 +22,7 @@ from cinesift.llm import (
     top_search,
     training_order,
 )
+from cinesift.llm.folders import new_folder
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -105,9 +106,8 @@ def nearest_embeddings(spark: SparkSession, data_dir: str, k: int = 10) -> DataF
 
 def training_files(spark: SparkSession, data_dir: str, key: int = 2024) -> DataFrame:
     """Write all documents' tokens in training order to a new shared folder; one row per file."""
-    shared = spark.sparkContext.getCheckpointDir()
     sequences = training_order.token_sequences(read_table(spark, data_dir, "documents"), tokenizer_file("byte_bpe_50k.tiktoken"))
-    return training_order.write_in_order(sequences, f"{shared}/training-{uuid4().hex}", key)
+    return training_order.write_in_order(sequences, new_folder(spark, "training"), key)
 
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,7 +20,6 @@ from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain
-from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +29,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from tokenizers import Tokenizer
 
+from cinesift.llm.folders import new_folder
+
 WINDOW = 4096
 #: Tokens of the documents that a task ranks at a time.
 POOL_TOKENS = 2_000_000
@@ -345,7 +346,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, end_id: int = 2, id_col
         definition = spark.sparkContext.broadcast(file.read())
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     kind = rows.schema["id"].dataType
-    folder = f"{spark.sparkContext.getCheckpointDir()}/packing-{uuid4().hex}"
+    folder = new_folder(spark, "packing")
     schema = f"row long, id {kind.simpleString()}, size long, ids binary, terms binary, counts binary"
     rows.mapInArrow(_tokenize(definition, end_id, to_arrow_type(kind)), schema).write.parquet(f"{folder}/tokens")
     tokens = spark.read.schema(schema).parquet(f"{folder}/tokens")

@@ -81,15 +81,18 @@ def assign_shards(docs: DataFrame, tree: Tree, id_col: str = "doc_id", grown: Tr
     ids go to the same shard. ``grown_shard`` is the shard under ``grown``, or
     null without it. Columns of these names are replaced.
     """
-    placed = docs.withColumn("shard", shard_of(F.col(id_col), tree).cast("int"))
-    placed = placed.withColumn("grown_shard", (shard_of(F.col(id_col), grown) if grown else F.lit(None)).cast("int")).checkpoint()
+    # The input stays together in one column, so its names cannot clash with those used here.
+    row = F.struct(*[F.col(f"`{name}`") for name in docs.columns]).alias("row")
+    grown_shard = shard_of(F.col(id_col), grown) if grown else F.lit(None)
+    placed = docs.select(row, shard_of(F.col(id_col), tree).cast("int").alias("shard"), grown_shard.cast("int").alias("grown_shard")).checkpoint()
     blocks = placed.count() // BLOCK_ROWS + 1
     # The block depends on every plain column, so repeated ids do not pile up either.
-    plain = [F.col(f"`{name}`") for name, kind in placed.dtypes if "map<" not in kind and "variant" not in kind]
-    placed = placed.withColumn("_block", F.pmod(F.xxhash64(*plain, F.lit("block")), F.lit(blocks)))
-    sizes = placed.groupBy("shard", "_block").agg(F.count("*").alias("_size"))
-    before = Window.partitionBy("shard").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    starts = sizes.select("shard", "_block", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_start"))
-    rank = F.row_number().over(Window.partitionBy("shard", "_block").orderBy(*plain))
-    numbered = placed.withColumn("_rank", rank).join(starts, ["shard", "_block"])
-    return numbered.withColumn("slot", F.col("_start") + F.col("_rank") - 1).select(*[c for c in docs.columns if c not in ("shard", "slot", "grown_shard")], "shard", "slot", "grown_shard")
+    plain = [F.col("row").getField(name) for name, kind in docs.dtypes if "map<" not in kind and "variant" not in kind]
+    placed = placed.withColumn("block", F.pmod(F.xxhash64(*plain, F.lit("block")), F.lit(blocks)))
+    sizes = placed.groupBy("shard", "block").agg(F.count("*").alias("size"))
+    before = Window.partitionBy("shard").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    starts = sizes.select("shard", "block", F.coalesce(F.sum("size").over(before), F.lit(0)).alias("start"))
+    rank = F.row_number().over(Window.partitionBy("shard", "block").orderBy(*plain))
+    numbered = placed.withColumn("rank", rank).join(starts, ["shard", "block"])
+    kept = [F.col("row").getField(name).alias(name) for name in docs.columns if name not in ("shard", "slot", "grown_shard")]
+    return numbered.select(*kept, "shard", (F.col("start") + F.col("rank") - 1).alias("slot"), "grown_shard")

@@ -128,7 +128,10 @@ def write_in_order(sequences: DataFrame, folder: str, key: int, length: int = SE
         table = table.sort_by("slot")
         out = np.full((table.num_rows, length), pad, dtype=f"<u{width}")
         for i, (tokens, packed) in enumerate(zip(table["tokens"].to_pylist(), table["packed"])):
-            out[i, :tokens] = unpack_ids(packed.as_py(), tokens)
+            ids = unpack_ids(packed.as_py(), tokens)
+            if ids.max(initial=0) >= pad:
+                raise ValueError(f"id {ids.max()} does not fit in {width} bytes beside the padding")
+            out[i, :tokens] = ids
         number, data = table["file"][0].as_py(), out.tobytes()
         store, root = pa.fs.FileSystem.from_uri(folder)
         store.create_dir(root)
