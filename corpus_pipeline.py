@@ -7,12 +7,11 @@ again, so a lost executor costs no finished stage.
 
 from __future__ import annotations
 
-from uuid import uuid4
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinesift.llm import jobs, near_duplicates, packing, quality_model, quality_rules, repeated_passages
+from cinesift.llm.folders import new_folder
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -59,7 +58,7 @@ STAGES = [
 
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply all stages to the ``documents`` table; the result places each piece."""
-    folder = f"{spark.sparkContext.getCheckpointDir()}/corpus-{uuid4().hex}"
+    folder = new_folder(spark, "corpus")
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
     for number, (_, stage) in enumerate(STAGES):
         path = f"{folder}/{number}"
