@@ -1,15 +1,19 @@
 """Packing of documents into training windows with lexically related neighbours.
 
-The longest unused document seeds a window. BM25 over token ids, with the
-document frequencies of the whole corpus, ranks all unused documents for it, and
-they fill the window in order of relevance. The last one is cut where the window
-ends, and its rest stays unused, so windows have no padding.
-
-The terms of all documents are a Spark table. A search takes many seeds at once:
-each task ranks its share of the documents for all of them, and the best of all
-shares are merged. The driver then fills the windows one after another. A seed
-whose list runs out before its window is full waits for the next search, so no
-window gets a document while a better one is unused.
+1. Documents become token ids, in a table. The number of documents that hold each
+   term is counted over all of them.
+2. Each document is compared with the same few reference documents. Like documents
+   have the same nearest references in the same order, so a sort by that order
+   brings them together, wherever they were in the input. Ranges of the sorted
+   table are the shards of the index.
+3. A task reads its shard in pools of bounded size and builds a BM25 index over
+   each. The longest unused document seeds a window, and the unused documents most
+   relevant to it fill it. The last one is cut where the window ends, and its rest
+   stays unused, so windows have no padding. What is left near the end of a pool
+   joins the next one.
+
+The work grows with the corpus, and nothing is gathered but counts for each term and
+the references. The price is that a seed meets the documents of its own pool only.
 """
 
 from __future__ import annotations
@@ -23,7 +27,6 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
@@ -32,14 +35,14 @@ from tokenizers import Tokenizer
 from cinesift.llm.folders import new_folder
 
 WINDOW = 4096
-#: Tokens of the documents that a task ranks at a time.
-POOL_TOKENS = 2_000_000
-#: Seeds of one search, and the ranked documents that it returns for all of them.
-SEEDS, RANKED = 16_384, 1_048_576
+#: Tokens and documents that are indexed together.
+POOL_TOKENS, POOL_DOCS = 4_000_000, 16_384
+#: Reference documents, how many of the nearest make a document's place, and hashed features.
+REFERENCES, NEAREST, FEATURES = 255, 7, 512
 #: The most frequent terms, matched by a matrix product; the others by postings.
 DENSE_TERMS = 1024
-#: Scores that a task holds at a time.
-SCORES = 4_000_000
+#: Seeds that are searched for together.
+SEEDS = 64
 #: BM25's saturation and length weight.
 K1, B = 1.2, 0.75
 #: Words whose ids a task remembers.
@@ -86,249 +89,210 @@ def _tokenizer(definition: str) -> WordTokenizer:
     return WordTokenizer(definition)
 
 
-def _tokenize(definition, end_id: int, kind: pa.DataType):
-    """Number each document by partition and place; give its ids, and its terms with their counts."""
+def _tokenize(definition, end_id: int, width: str):
+    """Each document's number of tokens, and its ids as ``width`` numbers."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = _tokenizer(definition.value)
-        row = TaskContext.get().partitionId() << 40
         for batch in batches:
             for at in range(0, batch.num_rows, 256):
                 part = batch.slice(at, 256)
-                found = coder.encode_batch([text or "" for text in part.column(1).to_pylist()])
-                found = [np.append(ids, np.uint32(end_id)).astype("<u4") for ids in found]
-                terms = [np.unique(ids, return_counts=True) for ids in found]
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        pa.array(range(row, row + len(found)), pa.int64()),
-                        part.column(0).cast(kind),
-                        pa.array([len(ids) for ids in found], pa.int64()),
-                        pa.array([ids.tobytes() for ids in found], pa.binary()),
-                        pa.array([term.astype("<u4").tobytes() for term, _ in terms], pa.binary()),
-                        pa.array([count.astype("<u4").tobytes() for _, count in terms], pa.binary()),
-                    ],
-                    ["row", "id", "size", "ids", "terms", "counts"],
-                )
-                row += len(found)
+                found = [np.append(ids, end_id).astype(width) for ids in coder.encode_batch([text or "" for text in part.column(2).to_pylist()])]
+                sizes, texts = pa.array([len(ids) for ids in found], pa.int64()), pa.array([ids.tobytes() for ids in found], pa.binary())
+                yield pa.RecordBatch.from_arrays([part.column(0), part.column(1), sizes, texts], ["row", "id", "size", "ids"])
 
     return run
 
 
-def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """In how many of a task's documents each term is."""
-    having = np.zeros(0, dtype=np.int64)
+def _some(batches: Iterator[pa.RecordBatch], column: int, width: str) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+    """Batches of 64 documents, with their ids and each id's document."""
     for batch in batches:
-        found = np.bincount(_joined(batch.column(0)))
-        if len(found) > len(having):
-            having, found = found, having
-        having[: len(found)] += found
-    held = np.flatnonzero(having)
-    yield pa.RecordBatch.from_arrays([pa.array(held, pa.int64()), pa.array(having[held], pa.int64())], ["term", "having"])
+        for at in range(0, batch.num_rows, 64):
+            part = batch.slice(at, 64)
+            texts = [np.frombuffer(x, dtype=width) for x in part.column(column).to_pylist()]
+            yield part, np.concatenate(texts), np.repeat(np.arange(len(texts)), [len(x) for x in texts])
 
 
-def _joined(column: pa.Array) -> np.ndarray:
-    return np.frombuffer(b"".join(column.to_pylist()), dtype="<u4")
+def _count_terms(width: str, terms: int):
+    """In how many of a task's documents each term is."""
 
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        having = np.zeros(terms, dtype=np.int64)
+        for part, ids, owner in _some(batches, 0, width):
+            held = np.zeros((part.num_rows, terms), dtype=bool)
+            held[owner, ids] = True
+            having += held.view(np.uint8).sum(axis=0, dtype=np.uint8)
+        held = np.flatnonzero(having)
+        yield pa.RecordBatch.from_arrays([pa.array(held), pa.array(having[held])], ["term", "having"])
 
-def _lengths(column: pa.Array) -> np.ndarray:
-    """Of arrays of 4-byte numbers."""
-    return np.array([len(x) // 4 for x in column.to_pylist()], dtype=np.int64)
+    return run
 
 
-class Seeds:
-    """The terms of many seeds, ready to be matched with documents."""
+def _features(ids: np.ndarray, owner: np.ndarray, size: int, rarity: np.ndarray) -> np.ndarray:
+    """Unit vectors of ``size`` documents: weights of their terms, summed by hash."""
+    hashed = ids.astype(np.uint32) * np.uint32(2_654_435_761) >> np.uint32(16)
+    sums = np.bincount(owner * FEATURES + hashed % FEATURES, weights=rarity[ids], minlength=size * FEATURES)
+    out = np.sqrt(sums).reshape(size, FEATURES)
+    return (out / np.maximum(np.linalg.norm(out, axis=1, keepdims=True), 1e-9)).astype(np.float32)
+
+
+def _describe(width: str, rarity):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part, ids, owner in _some(batches, 1, width):
+            vectors = _features(ids, owner, part.num_rows, rarity.value)
+            yield pa.RecordBatch.from_arrays([part.column(0), pa.array([x.tobytes() for x in vectors], pa.binary())], ["row", "vector"])
+
+    return run
+
+
+def _place(width: str, rarity, references):
+    """Add each document's place: its nearest references, nearest first, a byte each."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = references.value
+        mean = known.mean(axis=0)  # what all documents share says nothing
+        for part, ids, owner in _some(batches, 3, width):
+            likeness = (_features(ids, owner, part.num_rows, rarity.value) - mean) @ (known - mean).T
+            nearest = np.argsort(-likeness, axis=1, kind="stable")[:, :NEAREST]
+            place = np.zeros(part.num_rows, dtype=np.int64)
+            for column in nearest.T:
+                place = place << 8 | column
+            yield pa.RecordBatch.from_arrays([*part.columns, pa.array(place)], [*part.schema.names, "place"])
 
-    def __init__(self, owner: np.ndarray, term: np.ndarray, size: int, having: np.ndarray):
-        self.size, self.having = size, having
+    return run
+
+
+class Index:
+    """BM25 over some documents, with term weights that come from the whole corpus."""
+
+    def __init__(self, texts: list[np.ndarray], rarity: np.ndarray, mean: float):
+        found = [np.unique(ids, return_counts=True) for ids in texts]
+        self.size, self.terms = len(texts), [terms for terms, _ in found]
+        owner = np.repeat(np.arange(len(texts)), [len(terms) for terms in self.terms])
+        term, count = (np.concatenate(x) for x in zip(*found))
+        norm = K1 * (1 - B + B * np.array([len(ids) for ids in texts]) / mean)
+        weight = (rarity[term] * count * (K1 + 1) / (count + norm[owner])).astype(np.float32)
+        having = np.bincount(term, minlength=len(rarity))
         common = np.argsort(-having, kind="stable")[:DENSE_TERMS]
-        self.column = np.full(len(having), -1)
+        self.column = np.full(len(rarity), -1)
         self.column[common] = np.arange(len(common))
-        useful = having[term] > 1  # others hold the seed alone
-        owner, term = owner[useful], term[useful]
         dense = self.column[term] >= 0
-        self.dense = np.zeros((size, len(common)), dtype=bool)
-        self.dense[owner[dense], self.column[term[dense]]] = True
-        order = np.lexsort((owner[~dense], term[~dense]))
-        self.owner = owner[~dense][order]
-        self.starts = np.concatenate([[0], np.cumsum(np.bincount(term[~dense], minlength=len(having)))])
-
-    def scores(self, doc: np.ndarray, term: np.ndarray, weight: np.ndarray, size: int) -> np.ndarray:
-        """The relevance of ``size`` documents to every seed."""
+        self.dense = np.zeros((len(common), len(texts)), dtype=np.float32)
+        self.dense[self.column[term[dense]], owner[dense]] = weight[dense]
+        order = np.argsort(term[~dense], kind="stable")
+        self.owner, self.weight = owner[~dense][order], weight[~dense][order]
+        having[common] = 0
+        self.starts = np.concatenate([[0], np.cumsum(having)])
+
+    def scores(self, seeds: np.ndarray) -> np.ndarray:
+        """The relevance of every document to each seed, over all terms of the seed."""
+        term, seed = np.concatenate([self.terms[i] for i in seeds]), np.repeat(np.arange(len(seeds)), [len(self.terms[i]) for i in seeds])
         dense = self.column[term] >= 0
-        weights = np.zeros((self.dense.shape[1], size), dtype=np.float32)
-        weights[self.column[term[dense]], doc[dense]] = weight[dense]
-        out = np.empty((self.size, size), dtype=np.float32)
-        for at in range(0, self.size, 2048):
-            np.matmul(self.dense[at : at + 2048].astype(np.float32), weights, out=out[at : at + 2048])
-        doc, term, weight = doc[~dense], term[~dense], weight[~dense]
+        asked = np.zeros((len(seeds), len(self.dense)), dtype=np.float32)
+        asked[seed[dense], self.column[term[dense]]] = 1
+        out = asked @ self.dense
+        term, seed = term[~dense].astype(np.int64), seed[~dense]
         held = self.starts[term + 1] - self.starts[term]
-        place = np.arange(held.sum()) + np.repeat(self.starts[term] - np.cumsum(held) + held, held)
-        np.add.at(out.reshape(-1), self.owner[place] * size + np.repeat(doc, held), np.repeat(weight, held))
+        posting = np.arange(held.sum()) + np.repeat(self.starts[term] - np.cumsum(held) + held, held)
+        np.add.at(out.reshape(-1), np.repeat(seed, held) * self.size + self.owner[posting], self.weight[posting])
         return out
 
 
-def _best(seed: np.ndarray, doc: np.ndarray, score: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The ``depth`` best documents of each seed, best first; of equal ones those that come first."""
-    order = np.lexsort((doc, -score, seed))
-    seed = seed[order]
-    first = np.searchsorted(seed, seed)
-    keep = np.arange(len(seed)) - first < depth
-    return seed[keep], doc[order][keep], score[order][keep]
-
+def fill_windows(texts: list[np.ndarray], rarity: np.ndarray, mean: float, window: int, spare: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Documents, starts and lengths of the pieces in each window.
 
-def _rank(shared, pool_tokens: int):
-    """The best unused documents of a task for each seed, as arrays for groups of 256 seeds."""
+    Ends when ``spare`` tokens or fewer are unused. Only the last window can be short,
+    and only if ``spare`` is 0.
+    """
+    size = np.array([len(ids) for ids in texts])
+    for doc in np.flatnonzero(size >= window):  # what fills a window alone needs no neighbour
+        for start in range(0, size[doc] - window + 1, window):
+            yield np.array([doc]), np.array([start]), np.array([window])
+    left = size % window
+    unused = left.sum()
+    if unused <= spare:
+        return
+    index, scores = Index(texts, rarity, mean), {}
+    while unused > spare:
+        seed = int(np.argmax(left))
+        if seed not in scores:
+            longest = np.argsort(-left, kind="stable")[: min(SEEDS, np.count_nonzero(left))]
+            scores = dict(zip(longest.tolist(), index.scores(longest)))
+        scores[seed][seed] = np.inf
+        docs = np.flatnonzero(left)
+        docs = docs[np.argsort(-scores[seed][docs], kind="stable")]
+        docs = docs[: np.searchsorted(np.cumsum(left[docs]), window) + 1]
+        taken = left[docs]
+        taken[-1] -= max(0, taken.sum() - window)
+        yield docs, size[docs] - left[docs], taken
+        left[docs] -= taken
+        unused -= taken.sum()
+
+
+def _pack(width: str, shared, window: int, pool_tokens: int, kind: pa.DataType):
+    names = ["id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seeds, unused, offsets, total, mean, depth = shared.value
-        having = seeds.having
-        rarity = np.log1p((total - having + 0.5) / (having + 0.5))
-        floor = np.full(seeds.size, -1, dtype=np.float32)
-        best = (np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.float32))
-        fresh, waiting = [], 0
-        most = max(1, SCORES // seeds.size)
+        rarity, mean = shared.value
+        keys, texts, starts, sizes = [], [], [], []  # of what is not packed yet
+        sequence = held = 0
+
+        def pack(spare: int) -> pa.RecordBatch:
+            nonlocal keys, texts, starts, sizes, sequence, held
+            out, used = [], np.zeros(len(texts), dtype=np.int64)
+            for docs, begins, lengths in fill_windows(texts, rarity, mean, window, spare):
+                total, offset = int(lengths.sum()), 0
+                # The last tokens go into windows of a power of two, which need no padding.
+                rooms = [window] if total == window else [1 << b for b in reversed(range(total.bit_length())) if total >> b & 1]
+                for doc, start, length in zip(docs.tolist(), begins.tolist(), lengths.tolist()):
+                    used[doc] = start + length
+                    while length:
+                        take = min(length, rooms[0] - offset)
+                        ids = texts[doc][start : start + take].astype("<u4")
+                        out.append((keys[doc], starts[doc] + start, take, zlib.crc32(ids), sizes[doc], sequence, offset))
+                        start, length, offset = start + take, length - take, offset + take
+                        if offset == rooms[0]:
+                            rooms, offset, sequence = rooms[1:], 0, sequence + 1
+            rest = [i for i, ids in enumerate(texts) if used[i] < len(ids)]
+            starts, texts = [starts[i] + int(used[i]) for i in rest], [texts[i][used[i] :] for i in rest]
+            keys, sizes = [keys[i] for i in rest], [sizes[i] for i in rest]
+            held = sum(map(len, texts))
+            columns = list(zip(*out)) or [[]] * 7
+            return pa.RecordBatch.from_arrays([pa.array(columns[0], kind), *(pa.array(x, pa.int64()) for x in columns[1:])], names)
+
         for batch in batches:
-            row, size = batch.column(0).to_numpy(), batch.column(1).to_numpy()
-            number = offsets[row >> 40] + (row & ((1 << 40) - 1))
-            left = np.flatnonzero(unused[number])
-            while len(left):
-                fit = max(1, int(np.searchsorted(np.cumsum(size[left]), pool_tokens)))
-                now, left = left[: min(most, fit)], left[min(most, fit) :]
-                part = batch.take(pa.array(now))
-                held = _lengths(part.column(2))
-                doc, term, count = np.repeat(np.arange(len(now)), held), _joined(part.column(2)), _joined(part.column(3))
-                norm = K1 * (1 - B + B * size[now] / mean)
-                weight = (rarity[term] * count * (K1 + 1) / (count + norm[doc])).astype(np.float32)
-                scores = seeds.scores(doc, term, weight, len(now))
-                place = np.flatnonzero(scores > floor[:, None])
-                fresh.append((place // len(now), number[now][place % len(now)], scores.reshape(-1)[place]))
-                waiting += len(place)
-                if waiting > SCORES // 2:
-                    best = _best(*map(np.concatenate, zip(best, *fresh)), depth)
-                    fresh, waiting = [], 0
-                    ends = np.cumsum(np.bincount(best[0], minlength=seeds.size))
-                    full = np.diff(ends, prepend=0) == depth
-                    floor[full] = best[2][ends[full] - 1]
-        best = _best(*map(np.concatenate, zip(best, *fresh)), depth) if fresh else best
-        ends = np.searchsorted(best[0], np.arange(0, seeds.size + 256, 256))
-        parts = [[x[a:b].astype(kind).tobytes() for a, b in zip(ends, ends[1:])] for x, kind in zip(best, ("<i8", "<i8", "<f4"))]
-        yield pa.RecordBatch.from_arrays([pa.array(range(len(ends) - 1), pa.int64()), *(pa.array(x, pa.binary()) for x in parts)], ["part", "seed", "doc", "score"])
+            for at in range(batch.num_rows):
+                if not sequence and not keys:
+                    sequence = batch.column(0)[at].as_py() << 40
+                keys.append(batch.column(1)[at].as_py())
+                texts.append(np.frombuffer(batch.column(2)[at].as_py(), dtype=width))
+                starts.append(0)
+                sizes.append(len(texts[-1]))
+                held += sizes[-1]
+                if held >= max(2 * window, pool_tokens) or len(keys) >= POOL_DOCS and held >= 2 * window:
+                    yield pack(spare=max(held // 8, window))
+        if keys:
+            yield pack(spare=0)
 
     return run
 
 
-def _merge(depth: int):
-    def run(group: pa.Table) -> pa.Table:
-        seed, doc, score = (np.frombuffer(b"".join(group[name].to_pylist()), dtype=kind) for name, kind in (("seed", "<i8"), ("doc", "<i8"), ("score", "<f4")))
-        seed, doc, _ = _best(seed, doc, score, depth)
-        return pa.table({"seed": pa.array([seed.tobytes()], pa.binary()), "doc": pa.array([doc.tobytes()], pa.binary())})
-
-    return run
+def _references(tokens: DataFrame, width: str, rarity) -> np.ndarray:
+    """Vectors of documents chosen by hash, all different."""
+    chosen = tokens.select("row").orderBy(F.xxhash64("row"), "row").limit(4 * REFERENCES)
+    found = tokens.join(F.broadcast(chosen), "row", "left_semi").select("row", "ids").mapInArrow(_describe(width, rarity), "row long, vector binary").orderBy("row").toArrow()
+    vectors = list(dict.fromkeys(found["vector"].to_pylist()))
+    return np.stack([np.frombuffer(x, dtype=np.float32) for x in vectors[:: max(1, len(vectors) // REFERENCES)][:REFERENCES]])
 
 
-class Windows:
-    """Fills windows; every token of the documents lies in one piece."""
-
-    def __init__(self, size: np.ndarray, window: int):
-        self.size, self.start, self.window = size, np.zeros_like(size), window
-        self.sequence = 0
-        self.pieces: list[np.ndarray] = []  # columns: document, start, length, sequence, offset
-        whole = size // window  # what fills a window alone needs no neighbour
-        doc = np.repeat(np.arange(len(size)), whole)
-        start = (np.arange(len(doc)) - np.repeat(np.cumsum(whole) - whole, whole)) * window
-        self.pieces.append(np.stack([doc, start, np.full_like(doc, window), np.arange(len(doc)), np.zeros_like(doc)], axis=1))
-        self.sequence = len(doc)
-        self.start += whole * window
-
-    def unused(self) -> np.ndarray:
-        return self.start < self.size
-
-    def longest(self, count: int) -> np.ndarray:
-        """The documents with most unused tokens, longest first."""
-        left = np.flatnonzero(self.unused())
-        return left[np.argsort(self.start[left] - self.size[left], kind="stable")[:count]]
-
-    def fill(self, seed: int, ranked: np.ndarray, last: bool) -> bool:
-        """Fill a window with a seed and its neighbours; if they are too few, only when they are the ``last``."""
-        room, taken = self.window, []
-        for doc in chain([seed], ranked.tolist()):
-            left = int(self.size[doc] - self.start[doc])
-            if not left or taken and doc == seed:
-                continue
-            taken.append((doc, int(self.start[doc]), min(left, room)))
-            room -= taken[-1][2]
-            if not room:
-                break
-        if room and not last:
-            return False
-        # The last tokens go into windows of a power of two, which need no padding.
-        used = self.window - room
-        sizes = [1 << b for b in reversed(range(used.bit_length())) if used >> b & 1] if room else [used]
-        offset, out = 0, []
-        for doc, start, length in taken:
-            self.start[doc] += length
-            while length:
-                take = min(length, sizes[0] - offset)
-                out.append((doc, start, take, self.sequence, offset))
-                start, length, offset = start + take, length - take, offset + take
-                if offset == sizes[0]:
-                    sizes, offset, self.sequence = sizes[1:], 0, self.sequence + 1
-        self.pieces.append(np.array(out, dtype=np.int64))
-        return True
-
-
-def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The pieces of each document, with the checksum of their ids."""
-    for batch in batches:
-        keys, sizes, texts, places = (batch.column(i) for i in range(4))
-        places = [np.frombuffer(x, dtype="<i8").reshape(-1, 4) for x in places.to_pylist()]
-        owner = np.repeat(np.arange(batch.num_rows), [len(x) for x in places])
-        start, length, sequence, offset = np.concatenate([*places, np.zeros((0, 4), np.int64)]).T
-        sums = [zlib.crc32(memoryview(text)[4 * a : 4 * (a + n)]) for text, x in zip(texts.to_pylist(), places) for a, n in x[:, :2].tolist()]
-        owner = pa.array(owner, pa.int64())
-        yield pa.RecordBatch.from_arrays(
-            [keys.take(owner), pa.array(start), pa.array(length), pa.array(sums, pa.int64()), sizes.take(owner), pa.array(sequence), pa.array(offset)],
-            ["id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"],
-        )
-
-
-def _fill_windows(docs: DataFrame, window: int, pool_tokens: int) -> tuple[np.ndarray, np.ndarray]:
-    """Row numbers of all documents, and the pieces that fill the windows."""
-    spark = docs.sparkSession
-    known = docs.select("row", "size").toArrow()
-    row, size = (known[name].to_numpy() for name in ("row", "size"))
-    order = np.argsort(row)
-    row, size = row[order], size[order]
-    windows = Windows(size, window)
-    if not len(row):
-        return row, windows.pieces[0]
-    offsets = np.searchsorted(row, np.arange((row[-1] >> 40) + 1) << 40)
-    counted = docs.select("terms").mapInArrow(_count_terms, "term long, having long").groupBy("term").agg(F.sum("having").alias("having")).toArrow()
-    having = np.zeros(counted["term"].to_numpy().max() + 1, dtype=np.int64)
-    having[counted["term"].to_numpy()] = counted["having"].to_numpy()
-    count, listed = SEEDS, RANKED
-    while (unused := windows.unused()).any():
-        # About as many seeds as there are windows to fill; fewer seeds get longer lists.
-        count = min(count, int((size - windows.start).sum()) // window + 1)
-        chosen = windows.longest(count)
-        depth = max(1, listed // len(chosen))
-        wanted = spark.createDataFrame(pa.table({"row": row[chosen]}))
-        texts = docs.select("row", "terms").join(F.broadcast(wanted), "row", "left_semi").toArrow().combine_chunks()
-        place = np.argsort(row[chosen])[np.searchsorted(np.sort(row[chosen]), texts["row"].to_numpy())]
-        terms = texts["terms"].combine_chunks()
-        seeds = Seeds(np.repeat(place, _lengths(terms)), _joined(terms), len(chosen), having)
-        shared = spark.sparkContext.broadcast((seeds, unused, offsets, len(row), size.mean(), depth))
-        ranked = docs.select("row", "size", "terms", "counts").mapInArrow(_rank(shared, pool_tokens), "part long, seed binary, doc binary, score binary")
-        found = ranked.groupBy("part").applyInArrow(_merge(depth), "seed binary, doc binary").toArrow()
-        shared.destroy()
-        seed, doc = (np.frombuffer(b"".join(found[name].to_pylist()), dtype="<i8") for name in ("seed", "doc"))
-        order = np.argsort(seed, kind="stable")
-        ends = np.searchsorted(seed[order], np.arange(len(chosen) + 1))
-        doc, whole = doc[order], depth >= unused.sum()
-        filled = sum(windows.fill(s, doc[a:b], whole) for s, a, b in zip(chosen.tolist(), ends, ends[1:]) if windows.start[s] < size[s])
-        listed *= 1 if filled else 2
-        count = max(1, len(chosen) // 4) if 4 * filled < len(chosen) else min(SEEDS, 2 * len(chosen))
-    return row, np.concatenate(windows.pieces)
+def order_by_likeness(tokens: DataFrame, width: str, rarity: np.ndarray, parts: int) -> DataFrame:
+    """``tokens`` in ``parts`` sorted ranges, with documents of like terms together."""
+    context = tokens.sparkSession.sparkContext
+    weights = context.broadcast(rarity)
+    references = context.broadcast(_references(tokens, width, weights))
+    kind = tokens.schema["id"].dataType.simpleString()
+    placed = tokens.select("row", "id", "size", "ids").mapInArrow(_place(width, weights, references), f"row long, id {kind}, size long, ids binary, place long")
+    return placed.repartitionByRange(parts, "place", "row").sortWithinPartitions("place", "row")
 
 
 def pack_documents(docs: DataFrame, tokenizer_path: str, end_id: int = 2, id_col: str = "doc_id", text_col: str = "text", window: int = WINDOW, pool_tokens: int = POOL_TOKENS) -> DataFrame:
@@ -336,28 +300,33 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, end_id: int = 2, id_col
 
     Columns: ``<id_col>, start, length, ids_crc32, doc_tokens, sequence_id,
     offset``. A document is its token ids and ``end_id``; a null or empty text is
-    that id alone. Only the last tokens of the corpus make windows shorter than
-    ``window``, each a power of two long. Repeated rows are packed as often as
-    they occur. Token ids are written to a new folder in the checkpoint folder;
-    the driver holds a few numbers per document, but no text.
+    that id alone. Only the last tokens of a shard make windows shorter than
+    ``window``, each a power of two long. Sequence ids differ, but have gaps
+    between shards. Repeated rows are packed as often as they occur. Token ids are
+    written to a new folder in the checkpoint folder.
     """
     spark = docs.sparkSession
     with open(tokenizer_path, encoding="utf-8") as file:
-        definition = spark.sparkContext.broadcast(file.read())
-    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+        text = file.read()
+    terms = max(Tokenizer.from_str(text).get_vocab_size(), end_id + 1)
+    width = "<u2" if terms <= 1 << 16 else "<u4"
+    rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     kind = rows.schema["id"].dataType
-    folder = new_folder(spark, "packing")
-    schema = f"row long, id {kind.simpleString()}, size long, ids binary, terms binary, counts binary"
-    rows.mapInArrow(_tokenize(definition, end_id, to_arrow_type(kind)), schema).write.parquet(f"{folder}/tokens")
-    tokens = spark.read.schema(schema).parquet(f"{folder}/tokens")
-    row, pieces = _fill_windows(tokens, window, pool_tokens)
-    pieces = pieces[np.argsort(pieces[:, 0], kind="stable")]
-    ends = np.searchsorted(pieces[:, 0], np.arange(len(row) + 1))
-    data = np.ascontiguousarray(pieces[:, 1:], dtype="<i8")
-    for at in range(0, max(1, len(row)), 1_000_000):
-        part = range(at, min(at + 1_000_000, len(row)))
-        placed = pa.table({"row": pa.array(row[at : part.stop], pa.int64()), "places": pa.array([data[ends[i] : ends[i + 1]].tobytes() for i in part], pa.binary())})
-        spark.createDataFrame(placed, "row long, places binary").write.mode("append").parquet(f"{folder}/places")
-    places = spark.read.schema("row long, places binary").parquet(f"{folder}/places")
+    schema = f"row long, id {kind.simpleString()}, size long, ids binary"
+    path = f"{new_folder(spark, 'packing')}/tokens"
+    rows.mapInArrow(_tokenize(spark.sparkContext.broadcast(text), end_id, width), schema).write.parquet(path)
+    tokens = spark.read.schema(schema).parquet(path)
+
     schema = f"id {kind.simpleString()}, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
-    return tokens.join(places, "row").select("id", "size", "ids", "places").mapInArrow(_cut, schema).withColumnRenamed("id", id_col)
+    count, total = tokens.agg(F.count("*"), F.sum("size")).first()
+    if not count:
+        return spark.createDataFrame([], schema).withColumnRenamed("id", id_col)
+    # One row for each term of the tokenizer at most.
+    found = tokens.select("ids").mapInArrow(_count_terms(width, terms), "term long, having long").groupBy("term").agg(F.sum("having").alias("having")).toArrow()
+    having = np.zeros(terms)
+    having[found["term"].to_numpy()] = found["having"].to_numpy()
+    rarity = np.log1p((count - having + 0.5) / (having + 0.5))
+    shards = order_by_likeness(tokens, width, rarity, total // pool_tokens + 1)
+    shared = spark.sparkContext.broadcast((rarity, total / count))
+    packed = shards.select(F.spark_partition_id().cast("long").alias("shard"), "id", "ids").mapInArrow(_pack(width, shared, window, pool_tokens, to_arrow_type(kind)), schema)
+    return packed.withColumnRenamed("id", id_col)

@@ -260,15 +260,49 @@ def test_packing_searches_with_all_terms_of_the_seed(spark):
     assert 3 in window_mates(rows, 0)
 
 
-def test_packing_finds_neighbours_in_other_partitions(spark, monkeypatch):
+def test_packing_finds_neighbours_in_other_partitions(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     texts = [f"{OWN} {OWN} {SHARED}", *OTHER, *OTHER, SHARED]
     docs = frame(spark, texts).repartitionByRange(5, "doc_id")
     rows = packing.pack_documents(docs, path, window=64).toPandas()
     assert 5 in window_mates(rows, 0)
-    monkeypatch.setattr(packing, "RANKED", 3)  # lists that run out are searched again
-    again = packing.pack_documents(docs, path, window=64).toPandas()
-    assert 5 in window_mates(again, 0) and again.length.sum() == rows.length.sum()
+
+
+def test_packing_brings_like_documents_of_a_large_corpus_together(spark):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    topics = [OWN, SHARED, *OTHER]
+    draw = np.random.default_rng(5)
+    texts = [" ".join(draw.choice(topics[i % 4].split(), 30)) for i in range(800)]
+    rows = packing.pack_documents(frame(spark, texts).repartition(5), path, window=128, pool_tokens=2000).toPandas()
+    assert rows.length.sum() == rows[rows.start == 0].doc_tokens.sum()
+    alike = [len({key % 4 for key in pieces.doc_id}) == 1 for _, pieces in rows.groupby("sequence_id")]
+    assert np.mean(alike) > 0.8
+
+
+def test_windows_hold_the_most_relevant_unused_documents():
+    draw = np.random.default_rng(3)
+    texts = [draw.zipf(1.3, draw.integers(1, 90)).clip(0, 1999) for _ in range(300)]
+    having = np.bincount(np.concatenate([np.unique(ids) for ids in texts]), minlength=2000)
+    rarity, mean = np.log1p((300 - having + 0.5) / (having + 0.5)), float(np.mean([len(ids) for ids in texts]))
+
+    def relevance(seed, doc):
+        norm = packing.K1 * (1 - packing.B + packing.B * len(texts[doc]) / mean)
+        counts = [(term, int((texts[doc] == term).sum())) for term in np.unique(texts[seed])]
+        return sum(rarity[term] * n * (packing.K1 + 1) / (n + norm) for term, n in counts)
+
+    left = [len(ids) for ids in texts]
+    for docs, starts, lengths in packing.fill_windows(texts, rarity, mean, 128, 0):
+        seed, *others = docs.tolist()
+        assert left[seed] == max(left)
+        scores = [relevance(seed, doc) for doc in others]
+        assert all(a > b - 1e-3 for a, b in zip(scores, scores[1:]))
+        skipped = [relevance(seed, doc) for doc in range(300) if left[doc] and doc not in docs]
+        assert not others or not skipped or max(skipped) < min(scores) + 1e-3
+        for doc, start, length in zip(docs, starts, lengths):
+            assert start == len(texts[doc]) - left[doc]
+            left[doc] -= length
+        assert lengths.sum() == 128 or not any(left)
+    assert not any(left)
 
 
 def test_shards_move_rows_only_into_the_new_region(spark):
