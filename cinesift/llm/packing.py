@@ -47,12 +47,16 @@ SEEDS = 64
 K1, B = 1.2, 0.75
 #: Words whose ids a task remembers.
 CACHED_WORDS = 700_000
+#: Marks that may end a word; the Latin letters end before the character after them.
+MARKS, AFTER_LATIN = "!#$%&*,.:;?|", "\u0250"
 
 
 class WordTokenizer:
-    """Token ids for a tokenizer that lowers case and never joins words, nor letters and marks.
+    """Token ids for a byte-level tokenizer that lowers case and never joins words, nor letters and marks.
 
     Words repeat, so the ids of each are kept and only new words are tokenized.
+    Those of Latin letters alone go straight to the model, as there is nothing to
+    split or normalise in them.
     """
 
     def __init__(self, definition: str):
@@ -60,6 +64,9 @@ class WordTokenizer:
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True
         self.words: dict[str, bytes] = {}
+        self.tokens = self.tokenizer.model.tokenize
+        letters = filter(str.isalpha, map(chr, range(128, ord(AFTER_LATIN))))
+        self.as_bytes = str.maketrans({x: self.tokenizer.pre_tokenizer.pre_tokenize_str(x)[0][0] for x in letters})
 
     def encode_batch(self, texts: list[str]) -> list[np.ndarray]:
         split = [text.replace("\n", " ").split(" ") for text in texts]
@@ -67,21 +74,41 @@ class WordTokenizer:
         if len(self.words) + len(new) > CACHED_WORDS:
             self.words = {}
             new = set(chain.from_iterable(split))
-        # Most new words are known ones with a capital or a comma or full stop.
-        parts = {word: self._parts(word) for word in new}
-        unknown = list({part for pair in parts.values() for part in pair if part not in self.words})
+        # Most new words are known ones with a capital or marks at their end.
+        late = []
+        for word in new:
+            stem, marks = self._parts(word)
+            first, second = self._ids(stem), self._ids(marks)
+            if first is None or second is None:
+                late.append((word, stem, marks))
+            else:
+                self.words[word] = first + second
+        unknown = list({part for _, *pair in late for part in pair if part not in self.words})
         for part, found in zip(unknown, self.tokenizer.encode_batch_fast(unknown, add_special_tokens=False)):
             self.words[part] = array("I", found.ids).tobytes()
-        for word, (stem, mark) in parts.items():
-            self.words[word] = self.words[stem] + self.words[mark]
+        for word, stem, marks in late:
+            self.words[word] = self.words[stem] + self.words[marks]
         return [np.frombuffer(b"".join(map(self.words.__getitem__, words)), dtype="<u4") for words in split]
 
+    def _ids(self, part: str) -> bytes | None:
+        """The part's ids if they are known or it is of Latin letters alone."""
+        ids = self.words.get(part)
+        if ids is None and part.isalpha():
+            lower = part.lower()
+            if not lower.isascii():
+                if not lower.isalpha() or max(lower) >= AFTER_LATIN:
+                    return None
+                lower = lower.translate(self.as_bytes)
+            ids = self.words[part] = array("I", [token.id for token in self.tokens(lower)]).tobytes()
+        return ids
+
     @staticmethod
     def _parts(word: str) -> tuple[str, str]:
-        """Two strings whose ids in turn are the word's: a mark after a letter or digit stands alone."""
-        mark = word[-1:] if word[-1:] in (",", ".") and word[-2:-1].lower().isalnum() else ""
-        stem = word[: len(word) - len(mark)]
-        return stem.lower() if stem.isascii() else stem, mark
+        """Two strings whose ids in turn are the word's: marks after a letter or digit stand alone."""
+        stem = word.rstrip(MARKS)
+        if not stem[-1:].lower().isalnum():
+            stem = word
+        return stem.lower() if stem.isascii() else stem, word[len(stem) :]
 
 
 @lru_cache(maxsize=1)
