@@ -32,8 +32,8 @@ WINDOW_WORDS = 50
 ANCHOR_WORDS = 25
 PHRASE_WORDS = 8
 PHRASE_STEP = WINDOW_WORDS - PHRASE_WORDS + 1
-#: Text of passages in a shard, and of documents that stream through one copy of it.
-SHARD_BYTES = 1 << 21
+#: Windows of the passages in a shard, and text of the documents that stream through one copy of it.
+SHARD_WINDOWS, SHARD_BYTES = 1 << 18, 1 << 21
 #: Texts, anchors or windows whose rows are dealt into groups, and the rows in a group.
 FREQUENT_KEYS = 4096
 GROUP_ROWS = 10_000
@@ -250,11 +250,14 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     met = recurring.groupBy("id", "v", "owner").agg(F.collect_list("place").alias("places")).checkpoint()
 
     texts = texts.select("id", "v", "text")
-    passages = met.where("id = owner").join(texts, ["id", "v"]).select("id", "text", "places").mapInArrow(_passages, "owner long, passage string").checkpoint()
-    total = passages.agg(F.sum(F.octet_length("passage"))).first()[0] or 0
-    shard = F.pmod(F.xxhash64("owner"), F.lit(total // SHARD_BYTES + 1)).alias("shard")
-    visits = met.where("id > owner").select("id", "v", shard).distinct().join(texts, ["id", "v"])
-    loads = visits.groupBy("shard").agg(F.ceil(F.sum(F.octet_length("text")) / SHARD_BYTES).alias("lanes")).checkpoint()
+    # Passages and visits are parts of one query, so the texts are shuffled once for both.
+    passages = met.where("id = owner").join(texts, ["id", "v"]).select("id", "text", "places").mapInArrow(_passages, "owner long, passage string")
+    total = met.where("id = owner").agg(F.sum(F.size("places"))).first()[0] or 0
+    shard = F.pmod(F.xxhash64("owner"), F.lit(total // SHARD_WINDOWS + 1)).alias("shard")
+    visitors = met.where("id > owner").select("id", "v", shard).distinct()
+    sizes = texts.select("id", "v", F.octet_length("text").alias("size"))
+    loads = visitors.join(sizes, ["id", "v"]).groupBy("shard").agg(F.ceil(F.sum("size") / SHARD_BYTES).alias("lanes")).checkpoint()
+    visits = visitors.join(texts, ["id", "v"])
     visits = visits.join(loads, "shard").select("shard", F.pmod(F.xxhash64("id", "v", F.lit("lane")), "lanes").alias("lane"), "id", "v", "text")
     spread = loads.select("shard", F.explode(F.sequence(F.lit(0).cast("long"), F.col("lanes") - 1)).alias("lane"))
     sent = passages.select("owner", "passage", shard).join(spread, "shard")
