@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from cinesift.operators import catalog as catalog_ops
 from cinesift.operators import requests as req_ops
 from cinesift.operators import stats
+from cinesift.operators.past_pages import answer_pages
 from cinesift.operators.ranking import rank_stored_list, unique_keys
 from cinesift.plans import shared_sql
 from cinesift.sources.loader_files import MOVIE_TEXT_COLUMNS
@@ -85,6 +86,12 @@ def hydrate_recs(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.select("uid", "rank", "mid", "r", "name", "genres", "avg_score")
 
 
+def replay_page_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """My-ratings, statistics and tag requests, answered as the site stood when each was sent."""
+    src = SourceTables(spark, data_dir)
+    return answer_pages(src.api_requests, src.user_accounts, src.ratings, src.tags, src.catalogue)
+
+
 def endpoint_lists(spark: SparkSession, data_dir: str, max_n: int = 100) -> DataFrame:
     """Answer 'hot', 'rate' and 'new' requests with hydrated, cut-to-length lists.
 
