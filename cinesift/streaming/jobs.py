@@ -11,11 +11,14 @@ from __future__ import annotations
 import time
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cinesift.plans import shared_sql
+from cinesift.plans.popularity import POPULARITY_STATISTICS_SQL, store_popularity
 from cinesift.sources.store import TableStore
 from cinesift.sources.tables import SourceTables
+from cinesift.streaming.live_popularity import live_months, start_live_popularity
 from cinesift.streaming.log_filter import run_log_filter
 from cinesift.streaming.publisher import published_lists, start_publishing
 from cinesift.streaming.recommender import PayloadCounter, current_stream_recs, start_stream_recs
@@ -131,6 +134,50 @@ def published_recs(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.write(lists, "published_recs", cluster_by=["pos"])
 
 
+def count_live(
+    spark: SparkSession, log_path: str, ratings: DataFrame, work_root: str, max_files_per_trigger: int | None = None
+) -> tuple[DataFrame, tuple[int, int]]:
+    """Drain the log into the movies' monthly counts; calling again resumes from ``work_root``.
+
+    Returns :func:`live_months` and this run's (payloads, dropped) counts.
+    """
+    counter = PayloadCounter()
+    spark.streams.addListener(counter)
+    query = start_live_popularity(
+        spark, log_path, ratings, f"{work_root}/out", f"{work_root}/checkpoint", available_now=True, max_files_per_trigger=max_files_per_trigger
+    )
+    counts = final_counts(spark, query, counter)
+    return live_months(spark, f"{work_root}/out"), counts
+
+
+def live_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The popularity tables with all rating events of the log counted in; stores them."""
+    src = SourceTables(spark, data_dir)
+    store = TableStore.from_session(spark)
+    months, (payloads, dropped) = count_live(spark, log_path(data_dir), src.ratings, store.scratch("live_popularity"))
+    store.write(spark.createDataFrame([(payloads, dropped)], "payloads bigint, dropped bigint"), "popularity_payload_counts")
+    movies = months.groupBy("mid").agg(F.sum("count").alias("count"), F.sum("total").alias("total"))
+    averages = movies.select("mid", (F.col("total") / F.col("count")).alias("avg_score"))
+    monthly = months.where("yearmonth is not null").select("mid", "yearmonth", "count")
+    return store_popularity(src.catalogue, movies.select("mid", "count"), monthly, averages, store)
+
+
+#: Popularity of the store in which each logged pair has its newest score (DuckDB).
+#: The inner statement reads the changed store under the rating table's name.
+LIVE_POPULARITY_SQL = f"""
+WITH {shared_sql.EVENTS_CTE},
+logged AS (
+    SELECT uid, mid, arg_max(score, ("timestamp", pos)) AS score, min("timestamp") AS "timestamp" FROM events GROUP BY uid, mid
+),
+changed AS (
+    SELECT r.uid, r.mid, coalesce(l.score, r.score) AS score, r."timestamp" FROM ratings r LEFT JOIN logged l USING (uid, mid)
+    UNION ALL
+    SELECT uid, mid, score, "timestamp" FROM logged l
+    WHERE NOT EXISTS (SELECT 1 FROM ratings r WHERE r.uid = l.uid AND r.mid = l.mid)
+)
+SELECT * FROM (WITH ratings AS (SELECT * FROM changed) SELECT * FROM ({POPULARITY_STATISTICS_SQL}))
+"""
+
 #: The list after each event, from all events of its user up to that position (DuckDB).
 PUBLISHED_LISTS_SQL = f"""
 WITH {shared_sql.EVENTS_CTE},

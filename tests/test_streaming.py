@@ -16,7 +16,7 @@ from cinesift.operators import realtime
 from cinesift.sources.app_log import extract_rating_payloads, rating_events_from_log
 from cinesift.sources.store import store_root
 from cinesift.operators.list_history import newest_as_of
-from cinesift.streaming.jobs import publish_lists, run_stream_recs
+from cinesift.streaming.jobs import count_live, publish_lists, run_stream_recs
 from cinesift.streaming.log_filter import run_log_filter
 from cinesift.streaming.recommender import OUTPUT_SCHEMA, StreamRecsWriter, current_stream_recs, snapshot_similar_movies
 from tests.conftest import assert_same_rows
@@ -176,3 +176,20 @@ def test_position_ranges_change_nothing(spark):
     for width in (1, 7, 1 << 20):
         got = newest_as_of(events, use=4, range_positions=width).collect()
         assert sorted((r.pos, r.uid, r.mid, [tuple(e) for e in r.recent]) for r in got) == want
+
+
+def test_live_counts_in_any_order(spark, scratch):
+    """A re-rating changes no count, and a pair new to the store counts in its earliest month."""
+    log = made_up_log(spark)
+    ratings = spark.createDataFrame([(1, 10, 3.0, 1), (1, 10, 2.0, 2), (9, 10, 4.0, 3_000_000)], "uid long, mid long, score double, timestamp long")
+    stage(log.where("pos > 12"), f"{scratch}/log", 2)
+    count_live(spark, f"{scratch}/log", ratings, f"{scratch}/work", max_files_per_trigger=1)
+    stage(log.where("pos <= 12"), f"{scratch}/log", 3)
+    months, _ = count_live(spark, f"{scratch}/log", ratings, f"{scratch}/work", max_files_per_trigger=1)
+    got = {(row.mid, row.yearmonth): (row["count"], row.total) for row in months.collect()}
+    # User 1's two stored ratings of movie 10 now have the score 1.0.
+    assert got.pop((10, None)) == (0, -3.0)
+    assert got == {
+        (10, 197001): (4, 3.0 + 2.0 + 2.0 + 3.0), (10, 197002): (1, 4.0), (11, 197001): (2, 9.0),
+        (12, 197001): (2, 7.0), (13, 197001): (1, 4.5), (99, 197001): (1, 4.0),
+    }
