@@ -1,10 +1,11 @@
 """Exact top-k inner products by the threshold algorithm.
 
 Vectors are held in blocks. Each block keeps, for every dimension, its vectors
-sorted by that component. A query walks all lists from its better end at once
-and scores each vector it meets. A vector not met yet cannot score above the sum
-of the query's products with the lists' current components; once that bound is
-below the k-th best score, the block is done (Fagin, Lotem and Naor, 2001).
+sorted by that component. Queries walk all lists from both ends at once, many
+queries together, and score the vectors they meet in one matrix product. A vector
+not met yet cannot score above the sum of the query's products with the lists'
+current components; once that bound is below the k-th best score, the query is done
+with the block (Fagin, Lotem and Naor, 2001).
 """
 
 from __future__ import annotations
@@ -17,8 +18,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-BLOCK_VECTORS = 2048
-QUERY_VECTORS = 256
+#: A block has as many vectors as give every core a few blocks, within these bounds.
+BLOCK_VECTORS = (2048, 16384)
+QUERY_VECTORS = 2048
+#: Queries that walk a block together, which bounds the memory their scores take.
+TOGETHER = 256
 #: List entries read in the first step; each later step doubles the depth.
 FIRST_DEPTH = 16
 
@@ -37,37 +41,53 @@ def _pack(with_lists: bool):
     return run
 
 
-def best_in_block(query: np.ndarray, own: int, ids: np.ndarray, vectors: np.ndarray, lists: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """Ids and scores of the block's k best vectors other than ``own``, best first.
+def _best(rows: np.ndarray, ids: np.ndarray, scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each row's k highest scores, best first; equal ones go to the smaller id."""
+    order = np.lexsort((ids, -scores, rows))
+    rows, ids, scores = rows[order], ids[order], scores[order]
+    top = np.arange(len(rows)) - np.searchsorted(rows, rows) < k
+    return rows[top], ids[top], scores[top]
+
+
+def best_in_block(queries: np.ndarray, own: np.ndarray, ids: np.ndarray, vectors: np.ndarray, lists: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The k best vectors of a block for each query: the query's row, ids and scores.
 
     ``vectors`` are ordered by id and ``lists`` holds each dimension's vectors
-    from the smallest component to the largest. Equal scores go to smaller ids.
+    from the smallest component to the largest. Vectors with a query's ``own`` id
+    are left out. Equal scores go to smaller ids.
     """
-    size, live = len(ids), np.flatnonzero(query)
-    heads = np.where((query[live] > 0)[:, None], lists[live, ::-1], lists[live])
-    met = ids == own
-    best, scores = np.empty(0, dtype=np.int64), np.empty(0, dtype=vectors.dtype)
-    read, depth = 0, FIRST_DEPTH if len(live) else size
-    while True:
-        depth = min(depth, size)
-        near = np.zeros(size, dtype=bool)
-        if depth == size:
-            near[:] = True  # the rest of all lists
-        else:
-            near[heads[:, read:depth].reshape(-1)] = True
-        near &= ~met
+    size, dims = vectors.shape
+    axes = np.arange(dims)
+    rows, found, scores = np.empty(0, dtype=np.int64), np.empty(0, dtype=np.int64), np.empty(0, dtype=vectors.dtype)
+    least = np.full(len(queries), -np.inf, dtype=vectors.dtype)
+    walking, met, depth = np.arange(len(queries)), np.zeros(size, dtype=bool), FIRST_DEPTH
+    while len(walking):
+        near = ~met
+        if 2 * depth < size and 2 * met.sum() < size:
+            ends = np.zeros(size, dtype=bool)
+            ends[lists[:, :depth]] = ends[lists[:, -depth:]] = True
+            near &= ends
         met |= near
         new = np.flatnonzero(near)
-        best, scores = np.concatenate([best, new]), np.concatenate([scores, vectors[new] @ query])
-        top = np.lexsort((best, -scores))[:k]
-        best, scores = best[top], scores[top]
-        if depth == size:
-            break
-        bound = (vectors[heads[:, depth - 1], live] * query[live]).sum()
-        if len(best) == k and scores[-1] > bound:
+        products = queries[walking] @ vectors[new].T
+        first, last = (np.searchsorted(ids[new], own[walking], side) for side in ("left", "right"))
+        for row in np.flatnonzero(first < last):
+            products[row, first[row] : last[row]] = -np.inf
+        floor = least[walking]
+        if len(new) > k and (floor == -np.inf).any():
+            floor = np.maximum(floor, np.partition(products, len(new) - k, axis=1)[:, len(new) - k])
+        row, column = np.nonzero((products >= floor[:, None]) & (products > -np.inf))
+        rows, found, scores = _best(
+            np.concatenate([rows, walking[row]]), np.concatenate([found, ids[new[column]]]), np.concatenate([scores, products[row, column]]), k
+        )
+        if met.all():
             break
-        read, depth = depth, 2 * depth if met.sum() < size // 2 else size
-    return ids[best], scores
+        full = np.flatnonzero(np.bincount(rows, minlength=len(queries)) == k)
+        least[full] = scores[np.searchsorted(rows, full, "right") - 1]
+        low, high = vectors[lists[:, depth - 1], axes], vectors[lists[:, -depth], axes]
+        bound = np.maximum(queries[walking], 0) @ high + np.minimum(queries[walking], 0) @ low
+        walking, depth = walking[least[walking] <= bound], 2 * depth
+    return rows, found, scores
 
 
 def _search(k: int):
@@ -83,18 +103,13 @@ def _search(k: int):
                 largest = float(np.abs(vectors.astype(float)).max(initial=0)) * float(np.abs(queries.astype(float)).max(initial=0)) * max(dims, 1)
                 kind = np.float64 if largest < 2.0**53 else object
                 vectors, queries = vectors.astype(kind), queries.astype(kind)
-                found = [best_in_block(query, own, ids, vectors, lists, k) for query, own in zip(queries, query_ids)]
-                counts = [len(x) for x, _ in found]
-                scores = np.concatenate([s for _, s in found])
-                scores = np.clip(scores, -(2**63), 2**63 - 1) if kind is object else scores
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        pa.array(np.repeat(query_ids, counts)),
-                        pa.array(np.concatenate([x for x, _ in found])),
-                        pa.array([int(s) for s in scores], pa.int64()),
-                    ],
-                    ["query_id", "id", "score"],
-                )
+                for at in range(0, len(queries), TOGETHER):
+                    own = query_ids[at : at + TOGETHER]
+                    rows, found, scores = best_in_block(queries[at : at + TOGETHER], own, ids, vectors, lists, k)
+                    scores = np.clip(scores, -(2**63), 2**63 - 1) if kind is object else scores
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(own[rows]), pa.array(found), pa.array([int(s) for s in scores], pa.int64())], ["query_id", "id", "score"]
+                    )
 
     return run
 
@@ -116,7 +131,9 @@ def top_scores(vectors: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame
     """
     clean = lambda df: df.where("id is not null and vector is not null").select("id", "vector", F.size("vector").cast("long").alias("dims"))
     items, asked = clean(vectors), clean(queries)
-    blocks, chunks = items.count() // BLOCK_VECTORS + 1, asked.count() // QUERY_VECTORS + 1
+    size = items.count()
+    block_vectors = min(max(size // (4 * vectors.sparkSession.sparkContext.defaultParallelism), BLOCK_VECTORS[0]), BLOCK_VECTORS[1])
+    blocks, chunks = size // block_vectors + 1, asked.count() // QUERY_VECTORS + 1
     place = lambda parts: F.pmod(F.xxhash64("id"), F.lit(parts)).alias("block")
     index = items.select("*", place(blocks)).groupBy("dims", "block").applyInArrow(_pack(True), _PACKED)
     packed = asked.select("*", place(chunks)).groupBy("dims", "block").applyInArrow(_pack(False), _PACKED)

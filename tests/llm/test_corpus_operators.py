@@ -177,6 +177,18 @@ def test_top_scores_match_all_products(spark):
     assert {tuple(r) for r in got} == clipped
 
 
+def test_queries_walk_a_block_together():
+    draw = np.random.default_rng(8)
+    vectors = np.concatenate([draw.integers(-9, 10, (3000, 6)), draw.integers(-99, 100, (200, 6))]).astype(float)
+    ids, lists = np.arange(3200) // 2, np.argsort(vectors, axis=0, kind="stable").astype(np.int32).T
+    queries, own = np.concatenate([vectors[-40:], np.zeros((1, 6))]), np.append(ids[-40:], -1)
+    rows, found, scores = top_search.best_in_block(queries, own, ids, vectors, lists, 5)
+    want = []
+    for row, (query, mine) in enumerate(zip(queries, own)):
+        want += [(row, i, -s) for s, i in sorted((-float(v @ query), int(i)) for i, v in zip(ids, vectors) if i != mine)[:5]]
+    assert list(zip(rows.tolist(), found.tolist(), scores.tolist())) == want
+
+
 def test_repeated_windows_are_cut_from_later_documents(spark):
     shared, tail = prose(9, 70), prose(10, 49)
     texts = [prose(1, 60), f"{prose(2, 30)}\n{shared} {prose(3, 9)}", f"{shared}  {tail}", tail, f"x {shared.replace(' ', chr(10))}", "q " * 300, "r q " + "q " * 200, prose(1, 60), *ODD, prose(2, 30)]
