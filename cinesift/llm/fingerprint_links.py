@@ -87,6 +87,17 @@ def segment_variants(mark: Column, max_distance: int = MAX_DISTANCE) -> Column:
     return F.array(*keys)
 
 
+def keyed_variants(rows: DataFrame, max_distance: int = MAX_DISTANCE) -> DataFrame:
+    """Each fingerprint's row once for each of its index keys, as ``key``.
+
+    A few rows become many keys here, so the rows are dealt out evenly first.
+    Spark goes by the size of those few rows and would broadcast all their keys,
+    which the driver cannot hold, so joins with them are merge joins.
+    """
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(tasks).withColumn("key", F.explode(segment_variants(F.col("fingerprint"), max_distance))).hint("merge")
+
+
 def _apart(a: str, b: str) -> Column:
     """Number of bits in which two fingerprints differ."""
     return F.bit_count(F.col(a).bitwiseXOR(F.col(b)))
@@ -117,11 +128,7 @@ def fingerprint_components(marks: DataFrame, max_distance: int = MAX_DISTANCE, b
     size, so no link between components is missed and no pair within one is written.
     """
     centre = F.max(F.struct("copies", "fingerprint", "component")).alias("centre")
-    # A few rows become many keys here, so the rows are dealt out evenly first.
-    tasks = int(marks.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    keyed = lambda rows: rows.repartition(tasks).withColumn("key", F.explode(segment_variants(F.col("fingerprint"), max_distance)))
-
-    keys = keyed(marks.withColumn("component", F.col("fingerprint")))
+    keys = keyed_variants(marks.withColumn("component", F.col("fingerprint")), max_distance)
     centres = keys.groupBy("key").agg(centre, F.count("*").alias("members")).where("members > 1")
     stars = keys.select("key", "fingerprint").join(centres.select("key", F.col("centre.fingerprint").alias("hub")), "key")
     links = stars.where((F.col("fingerprint") != F.col("hub")) & (_apart("fingerprint", "hub") <= max_distance))
@@ -129,7 +136,7 @@ def fingerprint_components(marks: DataFrame, max_distance: int = MAX_DISTANCE, b
     components = connected_components(links).toDF("fingerprint", "component")
 
     placed = marks.join(components, "fingerprint", "left").withColumn("component", F.coalesce("component", "fingerprint")).checkpoint()
-    keys = keyed(placed)
+    keys = keyed_variants(placed, max_distance)
     mixed = (
         keys.groupBy("key")
         .agg(centre, F.count("*").alias("members"), F.min("component").alias("low"), F.max("component").alias("high"))

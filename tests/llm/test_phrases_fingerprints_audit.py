@@ -11,6 +11,7 @@ from itertools import permutations
 
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from cinesift.llm import collocations, filter_audit, fingerprint_links
 
@@ -96,6 +97,17 @@ def test_fingerprint_components_equal_all_pairs(spark, distance, block_rows):
     assert groups(lambda m: found.get(m, m)) == groups(want.get)
 
 
+def test_index_keys_of_fingerprints_are_never_broadcast(spark):
+    """The driver would have to hold them all, and there are many for each fingerprint."""
+    marks = spark.range(3000).select(F.xxhash64("id").alias("fingerprint"))
+    keys = fingerprint_links.keyed_variants(marks)
+    met = keys.join(keys.groupBy("key").agg(F.count("*").alias("members")), "key")
+    assert met.count() == 3000 * 64
+    met.collect()
+    plan = met._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan.split("Initial Plan")[0]
+
+
 def test_fingerprint_tables_with_gaps(spark):
     text = "the same few words in both of these rows"
     docs = spark.createDataFrame([(None, text, 1), (5, text, 2), (5, text, 3), (None, "quite another text than that one there", 4)], "doc_id long, text string, key int")
